@@ -21,7 +21,9 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = DEFAULT_CHUNK) -> Da
         df.filter(n > 0)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
         .withColumn("_chunk_size", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk))
-        .repartition()
     )
+    # Hash on the whole chunk row, chunk number included, so the chunks of one
+    # hot row land in different partitions.
+    chunks = chunks.repartition(*[F.col(c) for c in chunks.columns])
     copies = chunks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_chunk_size").cast("int"))))
     return copies.drop("_chunk", "_chunk_size", "_copy")

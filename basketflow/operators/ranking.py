@@ -96,3 +96,32 @@ def with_surrogate_key(df: DataFrame, business_key: str, name: str, partitions:
     keyed = df.filter(F.col(business_key).isNotNull())
     numbered = with_global_row_number(keyed, [F.col(business_key).asc()], name=name, partitions=partitions)
     return numbered.select(F.col(name).cast("long").alias(name), *[F.col(c) for c in df.columns])
+
+
+def with_row_number_within(
+    df: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column],
+    name: str = "row_number",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: 1, 2, 3... within each ``group_by`` group in ``order_by`` order.
+
+    Rows are numbered globally in (group, order) order; each group's first
+    number comes from a per-group minimum (a map-side combined aggregate with
+    one row per group), so a large group is never sorted in one task.
+    """
+    groups = [F.col(g) for g in group_by]
+    numbered = with_global_row_number(df, [*(g.asc() for g in groups), *order_by], f"_{name}_global", partitions)
+    starts = numbered.groupBy(*[F.col(g).alias(f"_{name}_g{i}") for i, g in enumerate(group_by)]).agg(
+        F.min(f"_{name}_global").alias(f"_{name}_start")
+    )
+    cond = None
+    for i, g in enumerate(group_by):
+        c = F.col(g).eqNullSafe(F.col(f"_{name}_g{i}"))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(starts, cond, "inner")
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        (F.col(f"_{name}_global") - F.col(f"_{name}_start") + 1).alias(name),
+    )

@@ -1,0 +1,59 @@
+"""Heavy hitters in one pass with bounded memory (Misra-Gries summaries).
+
+Each task streams its rows in Arrow batches and keeps at most ``k`` counters;
+when a batch pushes it past ``k``, every counter is reduced by the
+(k+1)-th largest count and non-positive ones are dropped. Task summaries are
+merged by adding their counters (Agarwal et al., "Mergeable Summaries",
+2012): an item's estimate is at most its true count and at least the true
+count minus N/(k+1), N being all rows. Memory per task is O(k + batch), whatever the data size.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Task-side helpers travel with the functions that use them, so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    threshold = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - threshold
+    return reduced[reduced > 0]
+
+
+def _summaries(column: str, k: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            batch_counts = batch[column].value_counts()
+            counts = counts.add(batch_counts, fill_value=0).astype("int64")
+            counts = _reduce(counts, k)
+        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
+
+    return summarize
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """Misra-Gries estimates ``item, approx_count`` over non-NULL ``column`` values.
+
+    Every value whose true count exceeds N/(k+1) is present; each estimate is
+    low by at most N/(k+1).
+    """
+    values = df.select(F.col(column).cast("string").alias(column)).filter(F.col(column).isNotNull())
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
+    local = values.mapInPandas(_summaries(column, k), schema)
+    # Summing the task summaries keeps every estimate within N/(k+1) below
+    # the truth (each task undercounts by at most its own rows/(k+1)).
+    return local.groupBy("item").agg(F.sum("count").alias("approx_count"))

@@ -144,10 +144,10 @@ class Star:
     fact built from it.
     """
 
-    def __init__(self, silver: Silver, week_start: str = "monday"):
+    def __init__(self, silver: Silver, week_start: str = "monday", tables: dict[str, DataFrame] | None = None):
         self.silver = silver
         self.week_start = week_start
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -34,7 +34,10 @@ SILVER_TABLES = [
 
 
 def silver_customers(raw: DataFrame) -> DataFrame:
-    d = dedupe(raw, ["customer_id"])
+    return type_customers(dedupe(raw, ["customer_id"]))
+
+
+def type_customers(d: DataFrame) -> DataFrame:
     return d.select(
         "customer_id",
         "customer_unique_id",
@@ -45,7 +48,10 @@ def silver_customers(raw: DataFrame) -> DataFrame:
 
 
 def silver_sellers(raw: DataFrame) -> DataFrame:
-    d = dedupe(raw, ["seller_id"])
+    return type_sellers(dedupe(raw, ["seller_id"]))
+
+
+def type_sellers(d: DataFrame) -> DataFrame:
     return d.select(
         "seller_id",
         try_int("seller_zip_code_prefix").alias("seller_zip_code_prefix"),
@@ -55,7 +61,10 @@ def silver_sellers(raw: DataFrame) -> DataFrame:
 
 
 def silver_products(raw: DataFrame) -> DataFrame:
-    d = dedupe(raw, ["product_id"])
+    return type_products(dedupe(raw, ["product_id"]))
+
+
+def type_products(d: DataFrame) -> DataFrame:
     return d.select(
         "product_id",
         clean_text("product_category_name").alias("product_category_name"),
@@ -69,31 +78,41 @@ def silver_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def _translation_typed(raw: DataFrame) -> DataFrame:
-    d = dedupe(raw, ["product_category_name"])
-    return d.select(
+def type_category_translation(d: DataFrame) -> DataFrame:
+    """Cleaned names; rows whose cleaned category is blank are dropped."""
+    typed = d.select(
         clean_text("product_category_name").alias("product_category_name"),
         clean_text("product_category_name_english").alias("product_category_name_english"),
     )
+    return typed.filter(F.col("product_category_name").isNotNull())
 
 
 def silver_category_translation(raw: DataFrame) -> DataFrame:
     """Deduped on the raw name, so ``' a'`` and ``'a'`` both survive; blank names dropped."""
-    return _translation_typed(raw).filter(F.col("product_category_name").isNotNull())
+    return type_category_translation(dedupe(raw, ["product_category_name"]))
 
 
 def silver_orders(raw: DataFrame) -> DataFrame:
-    d = dedupe(raw, ["order_id"])
-    return d.select(
-        "order_id",
-        "customer_id",
+    return type_orders(dedupe(raw, ["order_id"]))
+
+
+def order_columns() -> list:
+    """Typed order columns as expressions over the raw orders feed."""
+    return [
+        F.col("order_id"),
+        F.col("customer_id"),
         clean_text("order_status").alias("order_status"),
         try_timestamp("order_purchase_timestamp").alias("order_purchase_timestamp"),
         try_timestamp("order_approved_at").alias("order_approved_at"),
         try_timestamp("order_delivered_carrier_date").alias("order_delivered_carrier_date"),
         try_timestamp("order_delivered_customer_date").alias("order_delivered_customer_date"),
         try_date("order_estimated_delivery_date").alias("order_estimated_delivery_date"),
-    )
+    ]
+
+
+def type_orders(d: DataFrame) -> DataFrame:
+    """The typing projection of the orders feed (no dedupe)."""
+    return d.select(*order_columns())
 
 
 def silver_order_items(raw: DataFrame) -> DataFrame:
@@ -122,16 +141,25 @@ def silver_order_payments(raw: DataFrame) -> DataFrame:
 
 def silver_order_reviews(raw: DataFrame) -> DataFrame:
     """Deduped on ``review_id`` alone: a review filed for two orders keeps one order."""
-    d = dedupe(raw, ["review_id"])
-    return d.select(
-        "review_id",
-        "order_id",
+    return type_reviews(dedupe(raw, ["review_id"]))
+
+
+def review_columns() -> list:
+    """Typed review columns as expressions over the raw reviews feed."""
+    return [
+        F.col("review_id"),
+        F.col("order_id"),
         try_small_int("review_score", 0, 255).alias("review_score"),
         clean_text("review_comment_title").alias("review_comment_title"),
         clean_text("review_comment_message").alias("review_comment_message"),
         try_timestamp("review_creation_date").alias("review_creation_date"),
         try_timestamp("review_answer_timestamp").alias("review_answer_timestamp"),
-    )
+    ]
+
+
+def type_reviews(d: DataFrame) -> DataFrame:
+    """The typing projection of the reviews feed (no dedupe)."""
+    return d.select(*review_columns())
 
 
 def silver_geolocation(raw: DataFrame) -> DataFrame:
@@ -157,6 +185,16 @@ SILVER_BUILDERS = {
     "geolocation": silver_geolocation,
 }
 
+# Typing of each deduplicated feed's surviving raw rows.
+SURVIVOR_TYPERS = {
+    "customers": type_customers,
+    "sellers": type_sellers,
+    "products": type_products,
+    "category_translation": type_category_translation,
+    "orders": type_orders,
+    "order_reviews": type_reviews,
+}
+
 # Feeds deduplicated on a raw key, and that key.
 DEDUPED_FEEDS = {
     "customers": "customer_id",
@@ -240,6 +278,14 @@ class Silver:
         return self.table(name)
 
 
+class GivenSilver(Silver):
+    """A typed layer made of already built tables."""
+
+    def __init__(self, tables: dict[str, DataFrame]):
+        super().__init__(feeds=None)
+        self._tables = dict(tables)
+
+
 class StoredSilver(Silver):
     """The typed layer read back from a warehouse layer."""
 

@@ -91,16 +91,14 @@ class Warehouse:
         layer: str,
         name: str,
         cluster_by: Sequence[str],
-        files_hint: int | None = None,
+        partitions: int | None = None,
     ) -> DataFrame:
-        """Replace a table laid out for lookups on ``cluster_by``.
+        """Replace a table laid out for lookups on each of ``cluster_by``.
 
-        Rows are range-partitioned on the first column and sorted within each
-        file by all of them, so each file covers a narrow key range and
-        Parquet min/max statistics let a filter on any of the columns skip
-        most row groups.
+        Rows are z-ordered on the columns (see :mod:`basketflow.operators.layout`),
+        so Parquet statistics let a filter on any one of them skip most files
+        and row groups. The rows themselves are unchanged.
         """
-        keys = list(cluster_by)
-        parts = df.repartitionByRange(files_hint, keys[0]) if files_hint else df.repartitionByRange(keys[0])
-        laid_out = parts.sortWithinPartitions(*keys)
-        return self.write(laid_out, layer, name)
+        from basketflow.operators.layout import z_ordered
+
+        return self.write(z_ordered(df, list(cluster_by), partitions), layer, name)
