@@ -39,7 +39,7 @@ def date_from_key(c: ColumnOrName) -> Column:
 def month_text(c: ColumnOrName) -> Column:
     """``yyyy-MM`` text of a date or timestamp, independent of locale and zone."""
     d = F.to_date(_col(c))
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))
 
 
 def day_of_week(c: ColumnOrName, week_start: str = "monday") -> Column:

@@ -41,16 +41,15 @@ FROM (
         GROUP BY o.{customer}))))"""
 
 
-CTES.update(
-    {
+RFM_CTES = {
         "order_payments": """SELECT order_id, sum(payment_value) AS pay FROM fact_payments
 WHERE order_id IS NOT NULL GROUP BY order_id""",
         "snapshot": snapshot_sql("customer_key", "fact_orders", None, False),
         "person_orders": """SELECT o.*, c.customer_unique_id FROM fact_orders o
 LEFT JOIN dim_customer c ON o.customer_key = c.customer_key""",
         "segments": "SELECT customer_key, segment_name FROM snapshot",
-    }
-)
+}
+CTES.update(RFM_CTES)
 
 SEGMENTATION_SNAPSHOT_SQL = with_ctes("SELECT * FROM snapshot")
 CORRECTED_SNAPSHOT_SQL = with_ctes(snapshot_sql("customer_key", "fact_orders", None, True))

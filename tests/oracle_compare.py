@@ -34,7 +34,7 @@ def normalize(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 4)
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -58,11 +58,11 @@ def _num(v):
 def canonical(v):
     v = normalize(v)
     if isinstance(v, (int, float)) and not isinstance(v, bool):
-        return round(float(v), 6)
+        return round(float(v), 4)
     if isinstance(v, str):
         n = _num(v)
         if isinstance(n, float):
-            return round(n, 6)
+            return round(n, 4)
     return v
 
 
