@@ -100,13 +100,15 @@ def replace_rows(
 ) -> None:
     """Replace the stored rows whose ``keys`` appear in ``updates`` (NULL-safe).
 
-    Rows of ``updates`` satisfying ``keep`` (default: all) are written; keys
-    whose update fails ``keep`` are deleted. Idempotent, so a replayed batch
-    leaves the same table.
+    Rows of ``updates`` satisfying ``keep`` (default: all) become live rows;
+    the others are stored as tombstones (``_live`` false) that
+    :func:`read_table` hides, so a deleted key's bucket is still rewritten.
+    Idempotent, so a replayed batch leaves the same table.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int").alias("bucket")
-    staged = updates.select("*", bucket)
-    new_rows = staged.filter(keep) if keep is not None else staged
+    live = F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True)
+    staged = updates.select("*", live.alias("_live"), bucket)
+    new_rows = staged
     opts = {"partitionOverwriteMode": "dynamic"}
     if not _path_exists(spark, table_path):
         new_rows.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
@@ -127,9 +129,9 @@ def replace_rows(
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """A stored keyed table without its storage bucket column."""
+    """The live rows of a stored keyed table, without storage columns."""
     stored = spark.read.parquet(table_path)
-    return stored.drop("bucket")
+    return stored.filter(F.col("_live")).drop("bucket", "_live")
 
 
 def merge_feed_survivors(

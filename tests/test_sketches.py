@@ -1,0 +1,29 @@
+import random
+
+from pyspark.sql import functions as F
+
+from basketflow.operators.sketches import heavy_hitters
+
+
+def test_heavy_hitters_error_bound(spark):
+    rng = random.Random(3)
+    # A third of the rows on one hot value, a few warm values and a long tail.
+    values = ["hot"] * 3000 + [f"warm{i}" for i in range(20) for _ in range(150)] + [
+        f"tail{rng.randrange(5000)}" for _ in range(3000)
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(8)
+    k = 100
+    est = {r["item"]: r["approx_count"] for r in heavy_hitters(df, "v", k).collect()}
+    exact = {r["v"]: r["count"] for r in df.groupBy("v").count().collect()}
+    n = len(values)
+    for item, count in exact.items():
+        if count > n / (k + 1):
+            assert item in est
+    for item, approx in est.items():
+        assert exact[item] - n / (k + 1) <= approx <= exact[item]
+
+
+def test_heavy_hitters_ignore_nulls(spark):
+    df = spark.createDataFrame([("a",), (None,), ("a",)], "v string")
+    assert {r["item"]: r["approx_count"] for r in heavy_hitters(df, "v", 10).collect()} == {"a": 2}
+    assert df.filter(F.col("v").isNull()).count() == 1
