@@ -19,6 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.operators.relational import bounded_broadcast
 from basketflow.sources.warehouse import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
@@ -41,6 +42,11 @@ def with_global_row_number(
     ``order_by`` must make the order total (end with a unique column) for the
     result to be deterministic. Returns the materialized rows plus the number.
     """
+    numbered, _ = _numbered(df, order_by, name, partitions)
+    return numbered
+
+
+def _numbered(df: DataFrame, order_by: Sequence[Column], name: str, partitions: int | None):
     staged = _materialized_in_order(df, order_by, partitions)
     counts = staged.groupBy(F.spark_partition_id().alias("pid")).count().collect()
     size = staged.rdd.getNumPartitions()
@@ -54,7 +60,8 @@ def with_global_row_number(
     mid = F.monotonically_increasing_id()
     position = mid.bitwiseAND(F.lit(_LOW_BITS))
     partition = F.shiftright(mid, 33).cast("int")
-    return staged.withColumn(name, F.element_at(offset_array, partition + 1) + position + 1)
+    numbered = staged.withColumn(name, F.element_at(offset_array, partition + 1) + position + 1)
+    return numbered, sum(per_partition)
 
 
 def ntile_of(row_number: Column, total: Column | int, buckets: int) -> Column:
@@ -83,8 +90,7 @@ def with_ntile(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = NTILE(buckets) over the whole DataFrame in ``order_by`` order."""
-    numbered = with_global_row_number(df, order_by, name=f"_{name}_rn", partitions=partitions)
-    total = numbered.count()
+    numbered, total = _numbered(df, order_by, f"_{name}_rn", partitions)
     return numbered.withColumn(name, ntile_of(F.col(f"_{name}_rn"), total, buckets)).drop(f"_{name}_rn")
 
 
@@ -125,3 +131,33 @@ def with_row_number_within(
         *[F.col(c) for c in df.columns],
         (F.col(f"_{name}_global") - F.col(f"_{name}_start") + 1).alias(name),
     )
+
+
+def with_ntile_within(
+    df: DataFrame,
+    group_by: Sequence[str],
+    buckets: int,
+    order_by: Sequence[Column],
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = NTILE(buckets) within each ``group_by`` group in ``order_by`` order.
+
+    One global numbering over (group, order) and one small per-group
+    aggregate (first number and size) give each row its place in its group;
+    no group is ever sorted in a single task.
+    """
+    glob = f"_{name}_global"
+    numbered, _ = _numbered(df, [*(F.col(g).asc() for g in group_by), *order_by], glob, partitions)
+    per_group = numbered.groupBy(*[F.col(g).alias(f"_{name}_g{i}") for i, g in enumerate(group_by)]).agg(
+        F.min(glob).alias(f"_{name}_start"), F.count(F.lit(1)).alias(f"_{name}_size")
+    )
+    cond = None
+    for i, g in enumerate(group_by):
+        c = F.col(g).eqNullSafe(F.col(f"_{name}_g{i}"))
+        cond = c if cond is None else cond & c
+    joined = numbered.join(bounded_broadcast(per_group), cond, "inner")
+    position = F.col(glob) - F.col(f"_{name}_start") + 1
+    return joined.select(
+        *[F.col(c) for c in df.columns], ntile_of(position, F.col(f"_{name}_size"), buckets).alias(name)
+    )

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import date_from_key
 from basketflow.functions.measures import first_matching_label, safe_ratio
-from basketflow.operators.ranking import with_ntile
+from basketflow.operators.ranking import with_ntile, with_ntile_within
 from basketflow.operators.relational import lookup, scalar
 from basketflow.plans.gold import Star, star_from_folder
 
@@ -313,17 +313,74 @@ def rfm_by_unique_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def snapshot_history(star: Star, dates: list[dt.date], warehouse, name: str = "segmentation_history") -> DataFrame:
-    """Write one snapshot per date into a table partitioned by ``snapshot_date``.
+def _month_index(d: Column) -> Column:
+    return F.year(d) * 12 + F.month(d) - 1
 
-    Each date is scored on its own and replaces only its own partition, so
-    a rerun or a restart after a stop leaves no duplicates.
+
+def _month_end(index: Column) -> Column:
+    return F.last_day(F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1)))
+
+
+def month_end_snapshots(fact_orders: DataFrame, fact_payments: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Snapshots at every month end from ``first`` to ``last`` in one pass.
+
+    Equal to :func:`rfm_snapshot` with ``as_of`` set to each month end: an
+    order counts from the month end of its purchase month on. Orders are
+    summed per customer and month, each customer is expanded to the month ends
+    from its first order on (the snapshot rows themselves), running totals
+    come from a window per customer (at most one row per month), and the
+    quintiles are cut within each date by the grouped distributed ranking.
+    """
+    orders = purchase_dates(fact_orders).filter(~F.col("is_canceled")).filter(F.col("customer_key").isNotNull())
+    orders = orders.filter(F.col("purchase_date") <= F.lit(last))
+    paid = lookup(orders, order_payment_totals(fact_payments), "order_id", ["order_payments"])
+    monthly = paid.groupBy("customer_key", _month_index("purchase_date").alias("m")).agg(
+        F.max("purchase_date").alias("month_last"),
+        F.count("order_id").alias("month_orders"),
+        F.sum("order_payments").alias("month_payments"),
+    )
+    last_m = last.year * 12 + last.month - 1
+    first_m = first.year * 12 + first.month - 1
+    starts = monthly.groupBy("customer_key").agg(F.min("m").alias("first_m"))
+    grid = starts.select(
+        "customer_key",
+        F.explode(F.sequence(F.greatest(F.col("first_m"), F.lit(first_m)), F.lit(last_m))).alias("m"),
+    )
+    running = Window.partitionBy("customer_key").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(monthly, ["customer_key", "m"], "left").select(
+        "customer_key",
+        _month_end(F.col("m")).alias("snapshot_date"),
+        F.max("month_last").over(running).alias("last_purchase_date"),
+        F.sum("month_orders").over(running).cast("int").alias("frequency_orders"),
+        F.sum("month_payments").over(running).cast("decimal(18,2)").alias("monetary_value"),
+    )
+    metrics = filled.select(
+        "*",
+        F.datediff(F.col("snapshot_date"), F.col("last_purchase_date")).alias("recency_days"),
+        safe_ratio("monetary_value", "frequency_orders").alias("aov"),
+    )
+    tie = F.col("customer_key").asc()
+    scored = with_ntile_within(metrics, ["snapshot_date"], 5, [F.col("recency_days").asc(), tie], "r_score")
+    scored = with_ntile_within(scored, ["snapshot_date"], 5, [F.col("frequency_orders").desc(), tie], "f_score")
+    scored = with_ntile_within(
+        scored, ["snapshot_date"], 5, [F.col("monetary_value").desc_nulls_last(), tie], "m_score"
+    )
+    shaped = scored.withColumns({c: F.col(c).cast("smallint") for c in ["r_score", "f_score", "m_score"]})
+    return rfm_labels(shaped).select(
+        *[F.col(c).cast("int") if c == "recency_days" else F.col(c) for c in SNAPSHOT_COLUMNS]
+    )
+
+
+def snapshot_history(star: Star, first: dt.date, last: dt.date, warehouse, name: str = "segmentation_history"):
+    """Write the month-end snapshots from ``first`` to ``last`` into a table partitioned by date.
+
+    Only the partitions of those dates are replaced, so a rerun or a restart
+    after a stop leaves no duplicates and keeps other dates.
     """
-    for d in dates:
-        snap = rfm_snapshot(star.fact_orders, star.fact_payments, as_of=d)
-        warehouse.write(snap, "gold", name, partition_by=["snapshot_date"], replace_partitions_only=True)
+    snaps = month_end_snapshots(star.fact_orders, star.fact_payments, first, last)
+    warehouse.write(snaps, "gold", name, partition_by=["snapshot_date"], replace_partitions_only=True)
     stored = warehouse.read("gold", name)
-    return stored.filter(F.col("snapshot_date").isin(dates)).select(*SNAPSHOT_COLUMNS)
+    return stored.filter(F.col("snapshot_date").between(F.lit(first), F.lit(last))).select(*SNAPSHOT_COLUMNS)
 
 
 def rfm_snapshot_history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,7 +392,7 @@ def rfm_snapshot_history_job(spark: SparkSession, folder: str) -> DataFrame:
     dates = month_ends(*span) if span else []
     if not dates:
         return spark.createDataFrame([], snapshot_schema())
-    return snapshot_history(star, dates, default_warehouse(spark))
+    return snapshot_history(star, dates[0], dates[-1], default_warehouse(spark))
 
 
 # The two dates compared by the transition report.
@@ -347,8 +404,9 @@ def segment_transitions_job(spark: SparkSession, folder: str) -> DataFrame:
     from basketflow.sources.warehouse import default_warehouse
 
     star = star_from_folder(spark, folder)
-    history = snapshot_history(star, list(TRANSITION_DATES), default_warehouse(spark), name="segmentation_transitions")
-    return segment_transitions(history, *TRANSITION_DATES)
+    snapshots = {d: rfm_snapshot(star.fact_orders, star.fact_payments, as_of=d) for d in TRANSITION_DATES}
+    both = snapshots[TRANSITION_DATES[0]].unionByName(snapshots[TRANSITION_DATES[1]])
+    return segment_transitions(both, *TRANSITION_DATES)
 
 
 def segment_distribution_job(spark: SparkSession, folder: str) -> DataFrame:

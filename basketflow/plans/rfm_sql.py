@@ -82,3 +82,33 @@ FULL OUTER JOIN ({snapshot_sql("customer_key", "fact_orders", "DATE '2023-12-31'
   ON a.customer_key = b.customer_key
 GROUP BY 1, 2"""
 )
+
+# Month-end history: every month end from the first to the last purchase,
+# each scored on its own as a past snapshot.
+MONTH_END_HISTORY_SQL = with_ctes(
+    f"""SELECT snapshot_date, customer_key, recency_days, frequency_orders, monetary_value, aov,
+  r_score, f_score, m_score, CAST(r_score * 100 + f_score * 10 + m_score AS INTEGER) AS rfm_code,
+  {SEGMENT_CASE} AS segment_name
+FROM (
+  SELECT *,
+    CAST(ntile(5) OVER (PARTITION BY snapshot_date ORDER BY recency_days, customer_key) AS SMALLINT) AS r_score,
+    CAST(ntile(5) OVER (PARTITION BY snapshot_date ORDER BY frequency_orders DESC, customer_key) AS SMALLINT)
+      AS f_score,
+    CAST(ntile(5) OVER (PARTITION BY snapshot_date ORDER BY monetary_value DESC NULLS LAST, customer_key)
+      AS SMALLINT) AS m_score
+  FROM (
+    SELECT d AS snapshot_date, customer_key, CAST(date_diff('day', max(pd), d) AS INTEGER) AS recency_days,
+      CAST(count(order_id) AS INTEGER) AS frequency_orders, CAST(sum(pay) AS DECIMAL(18,2)) AS monetary_value,
+      {ratio('CAST(sum(pay) AS DECIMAL(18,2))', 'count(order_id)')} AS aov
+    FROM (SELECT last_day(make_date(CAST(i // 12 AS BIGINT), CAST(i % 12 + 1 AS BIGINT), 1)) AS d
+          FROM (SELECT unnest(range(
+            (SELECT min(year({key_date('purchase_date_key')}) * 12 + month({key_date('purchase_date_key')}) - 1)
+             FROM fact_orders),
+            (SELECT max(year({key_date('purchase_date_key')}) * 12 + month({key_date('purchase_date_key')}) - 1)
+             FROM fact_orders) + 1)) AS i))
+    JOIN (SELECT o.customer_key, o.order_id, {key_date('o.purchase_date_key')} AS pd, p.pay
+          FROM fact_orders o LEFT JOIN order_payments p ON o.order_id = p.order_id
+          WHERE o.purchase_date_key IS NOT NULL AND NOT o.is_canceled AND o.customer_key IS NOT NULL) ON pd <= d
+    WHERE d <= (SELECT {key_date('max(purchase_date_key)')} FROM fact_orders)
+    GROUP BY d, customer_key))"""
+)
