@@ -415,3 +415,70 @@ def customer_locations_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer placed on the map by zip centroid."""
     s = silver_from_folder(spark, folder)
     return customer_locations(s.customers, s.geolocation)
+
+
+def delivery_lanes(silver: Silver) -> DataFrame:
+    """Per (seller state, customer state) lane: item lines, orders, delivered orders and late share.
+
+    Item lines take the seller's state from the typed sellers and the buyer's
+    state through their order; unknown states form NULL lanes. Late means the
+    order was delivered after its estimated date.
+    """
+    sellers = silver.sellers.filter(F.col("seller_id").isNotNull()).select("seller_id", "seller_state")
+    orders = silver.orders.filter(F.col("order_id").isNotNull())
+    buyers = lookup(orders, silver.customers.filter(F.col("customer_id").isNotNull()), "customer_id",
+                    ["customer_state"])
+    delivered = F.col("order_delivered_customer_date").isNotNull()
+    late = F.coalesce(F.to_date("order_delivered_customer_date") > F.col("order_estimated_delivery_date"), F.lit(False))
+    order_facts = buyers.select(
+        "order_id", "customer_state", delivered.alias("delivered"), (delivered & late).alias("late")
+    )
+    lines = lookup(silver.order_items, sellers, "seller_id", ["seller_state"])
+    lines = lookup(lines, order_facts, "order_id", ["customer_state", "delivered", "late"])
+    lane = ["seller_state", "customer_state"]
+    per_lane_orders = lines.filter(F.col("order_id").isNotNull()).select(*lane, "order_id", "delivered", "late").distinct()
+    volume = lines.groupBy(*lane).agg(F.count(F.lit(1)).cast("long").alias("item_lines"))
+    deliveries = per_lane_orders.groupBy(*lane).agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.count_if(F.col("delivered")).cast("long").alias("delivered_orders"),
+        F.count_if(F.col("late")).cast("long").alias("late_orders"),
+    )
+    cond = volume["seller_state"].eqNullSafe(deliveries["seller_state"]) & volume["customer_state"].eqNullSafe(
+        deliveries["customer_state"]
+    )
+    out = volume.join(deliveries, cond, "left").select(
+        volume["seller_state"], volume["customer_state"], "item_lines",
+        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("delivered_orders", F.lit(0)).cast("long").alias("delivered_orders"),
+        F.coalesce("late_orders", F.lit(0)).cast("long").alias("late_orders"),
+    )
+    return out.withColumn(
+        "late_share",
+        F.when(F.col("delivered_orders") > 0, F.col("late_orders") / F.col("delivered_orders")).cast("double"),
+    )
+
+
+def review_response_time(reviews: DataFrame) -> DataFrame:
+    """Per review creation month: reviews, answered reviews, mean days to answer and share answered within two days."""
+    answered = F.col("review_answer_timestamp").isNotNull() & F.col("review_creation_date").isNotNull()
+    days = F.datediff(F.to_date("review_answer_timestamp"), F.to_date("review_creation_date"))
+    per = reviews.groupBy(month_text("review_creation_date").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("reviews"),
+        F.count_if(answered).cast("long").alias("answered"),
+        F.avg(F.when(answered, days)).cast("double").alias("avg_days_to_answer"),
+        F.count_if(answered & (days <= 2)).cast("long").alias("answered_within_2_days"),
+    )
+    return per.withColumn(
+        "within_2_days_share",
+        F.when(F.col("answered") > 0, F.col("answered_within_2_days") / F.col("answered")).cast("double"),
+    )
+
+
+def delivery_lanes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lateness per seller-state to customer-state lane."""
+    return delivery_lanes(silver_from_folder(spark, folder))
+
+
+def review_response_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast reviews are answered, per creation month."""
+    return review_response_time(silver_from_folder(spark, folder).order_reviews)

@@ -141,3 +141,40 @@ CUSTOMER_LOCATIONS_SQL = with_ctes(
   z.mean_lat IS NOT NULL AS located
 FROM s_customers c LEFT JOIN ({ZIP_CENTROIDS_SQL}) z ON c.customer_zip_code_prefix = z.zip_code_prefix"""
 )
+
+DELIVERY_LANES_SQL = with_ctes(
+    """SELECT * FROM (
+WITH of AS (SELECT o.order_id, c.customer_state, o.order_delivered_customer_date IS NOT NULL AS delivered,
+              o.order_delivered_customer_date IS NOT NULL
+              AND coalesce(CAST(o.order_delivered_customer_date AS DATE) > o.order_estimated_delivery_date, false) AS late
+            FROM s_orders o LEFT JOIN (SELECT * FROM s_customers WHERE customer_id IS NOT NULL) c
+              ON o.customer_id = c.customer_id WHERE o.order_id IS NOT NULL),
+l AS (SELECT s.seller_state, f.customer_state, i.order_id, f.delivered, f.late FROM s_order_items i
+      LEFT JOIN (SELECT * FROM s_sellers WHERE seller_id IS NOT NULL) s ON i.seller_id = s.seller_id
+      LEFT JOIN of f ON i.order_id = f.order_id),
+v AS (SELECT seller_state, customer_state, count(*) AS item_lines FROM l GROUP BY ALL),
+d AS (SELECT seller_state, customer_state, count(*) AS orders, count(*) FILTER (WHERE delivered) AS delivered_orders,
+        count(*) FILTER (WHERE late) AS late_orders
+      FROM (SELECT DISTINCT seller_state, customer_state, order_id, delivered, late FROM l WHERE order_id IS NOT NULL)
+      GROUP BY ALL)
+SELECT v.seller_state, v.customer_state, v.item_lines, coalesce(d.orders, 0) AS orders,
+  coalesce(d.delivered_orders, 0) AS delivered_orders, coalesce(d.late_orders, 0) AS late_orders,
+  CASE WHEN coalesce(d.delivered_orders, 0) > 0 THEN d.late_orders / d.delivered_orders END AS late_share
+FROM v LEFT JOIN d ON v.seller_state IS NOT DISTINCT FROM d.seller_state
+  AND v.customer_state IS NOT DISTINCT FROM d.customer_state)"""
+)
+REVIEW_RESPONSE_SQL = with_ctes(
+    """SELECT strftime(review_creation_date, '%Y-%m') AS month, count(*) AS reviews,
+  count(*) FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL) AS answered,
+  avg(date_diff('day', CAST(review_creation_date AS DATE), CAST(review_answer_timestamp AS DATE)))
+    FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL) AS avg_days_to_answer,
+  count(*) FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL
+    AND date_diff('day', CAST(review_creation_date AS DATE), CAST(review_answer_timestamp AS DATE)) <= 2)
+    AS answered_within_2_days,
+  CASE WHEN count(*) FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL) > 0
+    THEN count(*) FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL
+      AND date_diff('day', CAST(review_creation_date AS DATE), CAST(review_answer_timestamp AS DATE)) <= 2)
+      / count(*) FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL) END
+    AS within_2_days_share
+FROM s_order_reviews GROUP BY 1"""
+)
