@@ -50,3 +50,8 @@ def first_matching_label(rules: Sequence[tuple[Column, str]], default: str) -> C
     for cond, label in rules:
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+
+
+def is_today(c: ColumnOrName) -> Column:
+    """True for rows dated today (the session's current date)."""
+    return F.to_date(_col(c)) == F.current_date()

@@ -206,15 +206,18 @@ def purchase_span(fact_orders: DataFrame) -> tuple[dt.date, dt.date] | None:
     return key_to_date(lo), key_to_date(hi)
 
 
-def segment_of(snapshot: DataFrame, customer: str = "customer_key") -> DataFrame:
-    """``customer`` to ``segment_name`` for the latest snapshot date present."""
-    latest = scalar(snapshot.agg(F.max("snapshot_date").alias("d")), "d")
-    return snapshot.filter(F.col("snapshot_date") == F.lit(latest)).select(customer, "segment_name")
+def segment_of(
+    snapshot: DataFrame, customer: str = "customer_key", snapshot_date: dt.date | None = None
+) -> DataFrame:
+    """``customer`` to ``segment_name`` on ``snapshot_date`` (default: the latest date present)."""
+    if snapshot_date is None:
+        snapshot_date = scalar(snapshot.agg(F.max("snapshot_date").alias("d")), "d")
+    return snapshot.filter(F.col("snapshot_date") == F.lit(snapshot_date)).select(customer, "segment_name")
 
 
-def segment_distribution(snapshot: DataFrame) -> DataFrame:
-    """Customers per segment on the latest snapshot date, largest first."""
-    latest = segment_of(snapshot)
+def segment_distribution(snapshot: DataFrame, snapshot_date: dt.date | None = None) -> DataFrame:
+    """Customers per segment on ``snapshot_date`` (default: the latest), largest first."""
+    latest = segment_of(snapshot, snapshot_date=snapshot_date)
     return (
         latest.groupBy("segment_name")
         .agg(F.count(F.lit(1)).alias("customers"))

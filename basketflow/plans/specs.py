@@ -102,3 +102,46 @@ REFERENCES: list[tuple[str, str, str, str]] = [
 
 def width_of(table: str, column: str) -> int | None:
     return WIDTH_OVERRIDES.get((table, column), WIDTHS.get(column))
+
+# Declared schemas of the typed and star tables (DDL strings).
+SCHEMAS: dict[str, dict[str, str]] = {
+    "silver": {
+        "customers": "customer_id string, customer_unique_id string, customer_zip_code_prefix int, "
+        "customer_city string, customer_state string",
+        "sellers": "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string",
+        "products": "product_id string, product_category_name string, product_name_length int, "
+        "product_description_length int, product_photos_qty int, product_weight_g int, product_length_cm int, "
+        "product_height_cm int, product_width_cm int",
+        "category_translation": "product_category_name string, product_category_name_english string",
+        "orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date date",
+        "order_items": "order_id string, order_item_id int, product_id string, seller_id string, "
+        "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)",
+        "order_payments": "order_id string, payment_sequential int, payment_type string, payment_installments int, "
+        "payment_value decimal(18,2)",
+        "order_reviews": "review_id string, order_id string, review_score smallint, review_comment_title string, "
+        "review_comment_message string, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz",
+        "geolocation": "geolocation_zip_code_prefix int, geolocation_lat decimal(10,7), geolocation_lng decimal(10,7), "
+        "geolocation_city string, geolocation_state string",
+    },
+    "gold": {
+        "dim_date": "date_key int, date date, year smallint, quarter smallint, month smallint, month_name string, "
+        "day smallint, day_of_week smallint, day_name string, is_weekend boolean",
+        "dim_customer": "customer_key bigint, customer_id string, customer_unique_id string, "
+        "customer_zip_code_prefix int, customer_city string, customer_state string",
+        "dim_seller": "seller_key bigint, seller_id string, seller_zip_code_prefix int, seller_city string, "
+        "seller_state string",
+        "dim_product": "product_key bigint, product_id string, product_category_name string, "
+        "product_category_english string, product_weight_g int, product_length_cm int, product_height_cm int, "
+        "product_width_cm int",
+        "fact_orders": "order_id string, customer_key bigint, purchase_date_key int, approved_date_key int, "
+        "delivered_customer_date_key int, estimated_delivery_date_key int, order_status string, "
+        "is_completed boolean, is_canceled boolean, delivery_days int, approval_hours int",
+        "fact_order_items": "order_id string, order_item_id int, customer_key bigint, product_key bigint, "
+        "seller_key bigint, ship_limit_date_key int, price decimal(18,2), freight_value decimal(18,2), "
+        "line_total decimal(19,2)",
+        "fact_payments": "order_id string, payment_sequential int, customer_key bigint, payment_type string, "
+        "payment_installments int, payment_value decimal(18,2)",
+    },
+}

@@ -64,6 +64,16 @@ class Warehouse:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hadoop_path)
 
+    def create_layer(self, layer: str, schemas: dict[str, str], replace: bool = False) -> None:
+        """Lay down a layer's tables as empty Parquet tables with declared schemas.
+
+        Existing tables are kept unless ``replace`` is set, so creating a layer
+        twice is harmless.
+        """
+        for name, schema in schemas.items():
+            if replace or not self.exists(layer, name):
+                self.write(self.spark.createDataFrame([], schema), layer, name)
+
     def write(
         self,
         df: DataFrame,
