@@ -3,7 +3,7 @@
 One weight per hashed text feature is shared by all grades; ordered thresholds cut
 the weighted sum into grades: P(grade >= k) = sigmoid(score - threshold_k). Grades of
 the ratings are 0 for toxic, 1 for low quality and 2 for good text. A document stays
-if it is more likely than not to deserve the highest grade.
+unless the highest grade is unlikely.
 
 A null or empty text has no feature but its length class. Labels without a text, or
 with a null, are left out; without any labelled text every document stays.
@@ -24,6 +24,8 @@ FEATURE_BITS = 18
 TRAINING_ROWS = 12_000
 GRADES = 3
 STEM = 5
+# A document stays from this chance of the highest grade on; below even odds, so that doubts let it stay.
+LEAST_GOOD = 0.35
 # Features found in fewer training documents keep the weight 0: they would only learn noise.
 LEAST_SUPPORT = 10
 
@@ -133,7 +135,7 @@ def grade_documents(documents: DataFrame, model: OrdinalModel | None, keep: tupl
                 return None, None, None, None, True
             score = float(fitted.weights[features(text)].sum())
             tails = fitted.tails(score)
-            return score, float(tails[0]), float(tails[-1]), float(tails.sum()), bool(tails[-1] >= 0.5)
+            return score, float(tails[0]), float(tails[-1]), float(tails.sum()), bool(tails[-1] >= LEAST_GOOD)
 
         return evaluate
 
