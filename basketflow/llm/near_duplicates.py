@@ -68,7 +68,7 @@ def summaries(documents: DataFrame) -> DataFrame:
                 np.add.at(counters, (own & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
             yield [batch.column(0), sizes, classes, least, [None] * len(sizes)]
         mean = counters.mean()
-        common = np.flatnonzero(counters > 4 + mean + 6 * mean**0.5)
+        common = np.flatnonzero(counters > 1 + mean + 3 * mean**0.5)
         yield [[None] * len(common), counters[common], [None] * len(common), [None] * len(common), common]
 
     columns = "doc_id long, n long, class long, least array<long>, counter int"
@@ -222,9 +222,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     common[rows["counter"].to_numpy()] = np.minimum(rows["n"].to_numpy(), 65535)
 
     keys = classes.select("class", "n", F.posexplode("least").alias("place", "key"))
-    # The class with the least name stands for all that share a key.
-    heads = keys.groupBy("place", "key").agg(F.min("class").alias("a"), F.max("class").alias("last")).where("a < last")
-    near = keys.join(heads, ["place", "key"]).where("class > a").groupBy("a", F.col("class").alias("b")).count()
+    # Of those that share a key, the class that shares its keys with most others is the likely origin of the copies.
+    sharing = keys.groupBy("place", "key").agg(F.count("*").alias("sharing")).where("sharing > 1")
+    keys = stored(keys.join(sharing, ["place", "key"]), "keys")
+    ranks = keys.groupBy("class").agg(F.sum("sharing").alias("rank"))
+    heads = keys.join(ranks, "class").groupBy("place", "key").agg(F.max_by("class", F.struct("rank", "class")).alias("a"))
+    near = keys.join(heads, ["place", "key"]).where("class <> a").groupBy("a", F.col("class").alias("b")).count()
     links = compared(near.where(F.col("count") >= SHARED_HASHES).select("a", "b"), classes, documents)
     labels = components(links)
 

@@ -28,11 +28,13 @@ CHECKPOINT = 64
 # Documents in a range of doc_id, written and numbered together.
 RANGE_ROWS = 20_000
 END_ID = 2
+# Words without their marks that a Python worker remembers besides the texts' own words.
+REMEMBERED = 400_000
 _encoders: dict[str, WordEncoder] = {}
 
 
-# Words that the tokenizer's own preparation only lower-cases, with one mark after them at most.
-SIMPLE = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+# Words that the tokenizer's own preparation only lower-cases, and the run of marks after them, which it splits off.
+SIMPLE = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # Byte-level vocabularies spell a byte as its Latin-1 character, and those that don't print as 256, 257, ... in order.
 UNPRINTED = [*range(33), *range(127, 161), 173]
 SPELLING = {byte: 256 + k for k, byte in enumerate(UNPRINTED)}
@@ -51,7 +53,8 @@ class WordEncoder:
 
         self.library = Tokenizer.from_file(tokenizer_file)
         self.known = Remembered()
-        self.marks = {m: packed(self.library.encode(m, add_special_tokens=False).ids) for m in ("", *".,;:!?")}
+        self.letters: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         self.known.make_room()
@@ -60,13 +63,17 @@ class WordEncoder:
         made = self.known.values
         first = len(made)
         made += [b""] * len(fresh)
-        tokenize, others, letters = self.library.model.tokenize, [], {}
+        tokenize, others, letters = self.library.model.tokenize, [], self.letters
+        if len(letters) > REMEMBERED:
+            letters.clear()
         for place, word in enumerate(fresh, first):
             if simple := SIMPLE.fullmatch(word):
                 core = simple[1].lower()
                 if core not in letters:
                     spelt = core if core.isascii() else core.encode().decode("latin-1").translate(SPELLING)
                     letters[core] = packed([t.id for t in tokenize(spelt)])
+                if simple[2] not in self.marks:
+                    self.marks[simple[2]] = packed(self.library.encode(simple[2], add_special_tokens=False).ids)
                 made[place] = letters[core] + self.marks[simple[2]]
             elif word:
                 others.append(place)
