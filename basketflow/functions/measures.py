@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,10 +39,13 @@ def sum_or_zero(*cols: ColumnOrName) -> Column:
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 2) -> Column:
     """``numerator / denominator`` rounded half up to ``scale`` places as ``decimal(18, scale)``.
 
-    NULL when the denominator is NULL or not positive.
+    NULL when the denominator is NULL or not positive. Whole units of the last
+    place are counted exactly, since decimal division would round a first time.
     """
-    n, d = _col(numerator), _col(denominator)
-    return F.when(d > 0, F.round(n / d, scale).cast(f"decimal(18,{scale})"))
+    n, d = _col(numerator).cast("decimal(28,6)"), _col(denominator).cast("decimal(28,6)")
+    units = F.call_function("div", F.abs(n) * (2 * 10**scale) + d, d * 2)
+    signed = F.when(n < 0, -units).otherwise(units).cast("decimal(18,0)")
+    return F.when(d > 0, (signed * F.lit(Decimal(1).scaleb(-scale))).cast(f"decimal(18,{scale})"))
 
 
 def first_matching_label(rules: Sequence[tuple[Column, str]], default: str) -> Column:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Optional surrounding spaces, optional sign, ASCII digits only.
-INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # Plain decimal text: optional surrounding spaces, sign, dot fraction, exponent.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # ISO date with an optional time of day and an optional fraction of a second.
-TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?)?$"
+TIMESTAMP_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})( ([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?)?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

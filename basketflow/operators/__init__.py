@@ -1,4 +1,4 @@
-"""Reusable DataFrame operators: dedupe, exact global ranking, lookups, checks and sketches."""
+"""Reusable DataFrame operators: dedupe, exact global ranking, lookups and checks."""
 
 from basketflow.operators.dedupe import content_order, dedupe, dedupe_losers
 from basketflow.operators.ranking import with_global_row_number, with_ntile, with_surrogate_key

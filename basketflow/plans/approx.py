@@ -2,7 +2,7 @@
 
 Distinct buyers use HyperLogLog++ (``approx_count_distinct``), quantiles use
 Greenwald-Khanna summaries (``percentile_approx``), and top sellers use
-mergeable Misra-Gries summaries (:mod:`basketflow.operators.sketches`). All
+Spark's mergeable frequent-items sketch (``approx_top_k``). All
 three keep bounded state per group or task and merge partial results across
 the cluster.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import date_from_key, month_text
-from basketflow.operators.sketches import heavy_hitters
 from basketflow.plans.gold import Star, star_from_folder
 from basketflow.plans.rfm import orders_by_person
 from basketflow.plans.silver import silver_from_folder
@@ -24,8 +23,8 @@ DISTINCT_RSD = 0.01
 QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
 # Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Misra-Gries counters per task: estimates are within N/(k+1) of the truth.
-TOP_SELLER_COUNTERS = 2_000
+# Sellers that the frequent-items sketch tracks at most.
+TRACKED_SELLERS = 20_000
 
 
 def approx_buyers_by_month(star: Star) -> DataFrame:
@@ -50,13 +49,11 @@ def payment_quantiles(payments: DataFrame) -> DataFrame:
     ).select("payment_type", F.col("q.p").cast("double").alias("p"), "n", F.col("q.value").cast("decimal(18,2)").alias("value"))
 
 
-def approx_top_sellers(items: DataFrame, top: int = 20, counters: int = TOP_SELLER_COUNTERS) -> DataFrame:
-    """Up to ``top`` sellers with the most item lines, from a one-pass bounded-memory summary."""
-    hitters = heavy_hitters(items, "seller_id", counters)
-    return (
-        hitters.orderBy(F.col("approx_count").desc(), F.col("item").asc())
-        .limit(top)
-        .select(F.col("item").alias("seller_id"), F.col("approx_count").cast("long").alias("approx_lines"))
+def approx_top_sellers(items: DataFrame, top: int = 20, tracked: int = TRACKED_SELLERS) -> DataFrame:
+    """Up to ``top`` sellers with the most item lines, from a one-pass bounded-memory sketch."""
+    sellers = items.filter(F.col("seller_id").isNotNull())
+    return sellers.agg(F.call_function("approx_top_k", "seller_id", F.lit(top), F.lit(tracked)).alias("found")).select(F.inline("found")).select(
+        F.col("item").alias("seller_id"), F.col("count").cast("long").alias("approx_lines")
     )
 
 

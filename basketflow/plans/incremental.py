@@ -24,10 +24,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from basketflow.operators.dedupe import dedupe
 from basketflow.plans.silver import order_columns
-from basketflow.sources.feeds import FEEDS
+from basketflow.sources.feeds import FEEDS, feed_schema
 from basketflow.sources.warehouse import checkpoint_dir
 
 DEFAULT_BUCKETS = 64
@@ -53,6 +54,15 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def _stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """Rows of the table at ``path``, None if there is no folder.
+
+    The schema is given, not inferred: a folder without data files, as an
+    interrupted first write or an empty first batch leaves it, is an empty table.
+    """
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
+
+
 def merge_orders(
     spark: SparkSession,
     table_path: str,
@@ -65,13 +75,14 @@ def merge_orders(
         raise ValueError(f"policy must be one of {POLICIES}")
     incoming = _stored_form(dedupe(batch_raw.select(*FEEDS["orders"]), [ORDER_KEY]), buckets)
     writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if not _path_exists(spark, table_path):
+    stored = _stored_rows(spark, table_path, incoming.schema)
+    if stored is None:
         incoming.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(table_path)
         return
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    existing = spark.read.parquet(table_path).filter(F.col("bucket").isin(touched))
+    existing = stored.filter(F.col("bucket").isin(touched))
     if policy == "replace":
         ids = incoming.select(F.col(ORDER_KEY).alias("_id"))
         kept = existing.join(ids, existing[ORDER_KEY].eqNullSafe(ids["_id"]), "left_anti")
@@ -86,8 +97,9 @@ def merge_orders(
 
 
 def read_typed_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored typed orders (typed columns only)."""
-    return spark.read.parquet(table_path).drop("raw", "bucket")
+    """The stored typed orders (typed columns only); none if only empty batches have arrived."""
+    schema = _stored_form(spark.createDataFrame([], feed_schema("orders")), DEFAULT_BUCKETS).schema
+    return spark.read.schema(schema).parquet(table_path).drop("raw", "bucket")
 
 
 def replace_rows(
@@ -110,13 +122,14 @@ def replace_rows(
     staged = updates.select("*", live.alias("_live"), bucket)
     new_rows = staged
     opts = {"partitionOverwriteMode": "dynamic"}
-    if not _path_exists(spark, table_path):
+    stored = _stored_rows(spark, table_path, staged.schema)
+    if stored is None:
         new_rows.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
         return
     touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
     if not touched:
         return
-    existing = spark.read.parquet(table_path).filter(F.col("bucket").isin(touched))
+    existing = stored.filter(F.col("bucket").isin(touched))
     ids = staged.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)])
     cond = None
     for i, k in enumerate(keys):
@@ -152,13 +165,14 @@ def merge_feed_survivors(
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
     incoming = dedupe(batch_raw.select(*columns), [key], order).select(*columns, bucket)
     opts = {"partitionOverwriteMode": "dynamic"}
-    if not _path_exists(spark, table_path):
+    stored = _stored_rows(spark, table_path, incoming.schema)
+    if stored is None:
         incoming.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
         return
     touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    existing = spark.read.parquet(table_path).filter(F.col("bucket").isin(touched)).select(*columns, "bucket")
+    existing = stored.filter(F.col("bucket").isin(touched)).select(*columns, "bucket")
     merged = dedupe(existing.unionByName(incoming), [key], order)
     checkpoint_dir(spark)
     merged.checkpoint(eager=True).write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
@@ -199,7 +213,7 @@ def refresh_from_new_rows(warehouse, new_feeds, batch_id: int) -> DataFrame:
             append_batch(spark, path, new_feeds[feed], batch_id)
     current = {}
     for feed in SILVER_TABLES:
-        stored = spark.read.parquet(f"{state}/{feed}").select(*FEEDS[feed])
+        stored = spark.read.schema(feed_schema(feed)).parquet(f"{state}/{feed}")
         typed = SURVIVOR_TYPERS[feed](stored) if feed in DEDUPED_FEEDS else SILVER_BUILDERS[feed](stored)
         current[feed] = warehouse.write(typed, "silver", feed)
     load_gold(GivenSilver(current), warehouse)

@@ -203,7 +203,7 @@ def item_revenue_by_category(star: Star) -> DataFrame:
         F.sum("line_total").cast("decimal(38,2)").alias("item_revenue"),
     )
     total = scalar(per.agg(F.sum("item_revenue").alias("t")), "t")
-    share = (F.col("item_revenue") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
+    share = F.col("item_revenue").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
     return per.select(
         "category", F.col("item_lines").cast("long"), F.col("orders").cast("long"), "item_revenue",
         share.alias("share"),

@@ -337,17 +337,19 @@ def month_end_snapshots(fact_orders: DataFrame, fact_payments: DataFrame, first:
     orders = purchase_dates(fact_orders).filter(~F.col("is_canceled")).filter(F.col("customer_key").isNotNull())
     orders = orders.filter(F.col("purchase_date") <= F.lit(last))
     paid = lookup(orders, order_payment_totals(fact_payments), "order_id", ["order_payments"])
-    monthly = paid.groupBy("customer_key", _month_index("purchase_date").alias("m")).agg(
+    first_m = first.year * 12 + first.month - 1
+    # Orders from before the first month count from that month on.
+    month = F.greatest(_month_index("purchase_date"), F.lit(first_m))
+    monthly = paid.groupBy("customer_key", month.alias("m")).agg(
         F.max("purchase_date").alias("month_last"),
         F.count("order_id").alias("month_orders"),
         F.sum("order_payments").alias("month_payments"),
     )
     last_m = last.year * 12 + last.month - 1
-    first_m = first.year * 12 + first.month - 1
     starts = monthly.groupBy("customer_key").agg(F.min("m").alias("first_m"))
     grid = starts.select(
         "customer_key",
-        F.explode(F.sequence(F.greatest(F.col("first_m"), F.lit(first_m)), F.lit(last_m))).alias("m"),
+        F.explode(F.sequence(F.col("first_m"), F.lit(last_m))).alias("m"),
     )
     running = Window.partitionBy("customer_key").orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
     filled = grid.join(monthly, ["customer_key", "m"], "left").select(

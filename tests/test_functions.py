@@ -112,3 +112,24 @@ def test_sum_or_zero_and_ratio(spark):
     df = spark.createDataFrame([(None, None, Decimal("10.01"), 2)], "a decimal(18,2), b decimal(18,2), n decimal(18,2), d int")
     row = df.select(sum_or_zero("a", "b").alias("s"), safe_ratio("n", "d").alias("r"), safe_ratio("n", F.lit(0)).alias("z")).first()
     assert row["s"] == 0 and row["r"] == Decimal("5.01") and row["z"] is None
+
+
+def test_text_with_a_final_line_break_is_no_number_or_time(spark):
+    from basketflow.functions.parsing import try_decimal, try_int, try_timestamp
+
+    rows = spark.createDataFrame([("12\n", "1.5\r", "2021-03-01 10:00:00\n")], "i string, d string, t string")
+    assert tuple(rows.select(try_int("i"), try_decimal("d", 18, 2), try_timestamp("t")).first()) == (None, None, None)
+
+
+def test_ratio_is_rounded_once(spark):
+    from decimal import Decimal
+
+    from basketflow.functions.measures import safe_ratio
+
+    rows = spark.createDataFrame(
+        [(Decimal("5000.01"), 1000003), (Decimal("0.01"), 2), (Decimal("-0.01"), 2), (Decimal("1.00"), 0), (None, 1)],
+        "n decimal(18,2), d long",
+    )
+    assert [r[0] for r in rows.select(safe_ratio("n", "d")).collect()] == [
+        Decimal("0.00"), Decimal("0.01"), Decimal("-0.01"), None, None
+    ]

@@ -52,3 +52,22 @@ def test_replace_rows_deletes_failed_keep(spark, scratch):
     replace_rows(spark, table, spark.createDataFrame([("a", 0), (None, 3)], "k string, n long"), ["k"],
                  keep=F.col("n") > 0)
     assert typed_set(read_table(spark, table)) == [(None, 3)]
+
+
+def test_merges_go_on_after_an_interrupted_or_empty_first_write(spark, scratch):
+    table = os.path.join(scratch, "orders")
+    # What a write leaves that was stopped before its first commit.
+    os.makedirs(os.path.join(table, "_temporary", "0"))
+    merge_orders(spark, table, frame(spark, BATCH_1), policy="replace", buckets=4)
+    assert {r[0] for r in typed_set(read_typed_orders(spark, table))} == {"o1", "o2", None}
+
+    late = os.path.join(scratch, "late")
+    merge_orders(spark, late, frame(spark, []), policy="content", buckets=4)
+    assert typed_set(read_typed_orders(spark, late)) == []
+    merge_orders(spark, late, frame(spark, BATCH_1), policy="content", buckets=4)
+    assert len(typed_set(read_typed_orders(spark, late))) == 3
+
+    daily = os.path.join(scratch, "daily")
+    replace_rows(spark, daily, spark.createDataFrame([], "k string, n long"), ["k"])
+    replace_rows(spark, daily, spark.createDataFrame([("a", 1)], "k string, n long"), ["k"])
+    assert typed_set(read_table(spark, daily)) == [("a", 1)]

@@ -38,3 +38,17 @@ def test_month_ends():
         dt.date(2021, 3, 31), dt.date(2021, 4, 30), dt.date(2021, 5, 31), dt.date(2021, 6, 30)
     ]
     assert month_ends(dt.date(2024, 2, 1), dt.date(2024, 2, 28)) == []
+
+
+def test_one_month_of_history_equals_the_snapshot_of_that_date(spark):
+    import datetime as dt
+    import os
+
+    from basketflow.plans.gold import star_from_folder
+    from basketflow.plans.rfm import month_end_snapshots, rfm_snapshot
+
+    star, day = star_from_folder(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001"), dt.date(2023, 3, 31)
+    one = month_end_snapshots(star.fact_orders, star.fact_payments, day, day)
+    whole = rfm_snapshot(star.fact_orders, star.fact_payments, as_of=day)
+    rows = lambda df: sorted(map(tuple, df.select(*whole.columns).collect()), key=str)
+    assert rows(one) == rows(whole)
