@@ -1,11 +1,11 @@
 """Joins documents whose sets of five-word shingles have a Jaccard similarity of at least 0.75.
 
 Texts with equal sets form a class, compared once. Similar classes are then put into
-groups: classes that share least hashes are compared with one of them, and those that
-pass are grouped. What is left are links between groups. A token-group matrix holds
-the union of the groups' necessary tokens, rarest first. How many of these a document
-shares with a group bounds its similarity to all members, so only groups that qualify
-are opened and their members compared exactly. Connected groups share a component.
+groups of bounded size: those that share least hashes with a likely origin, which are
+compared with it at once. A token-group matrix holds the union of each group's
+necessary tokens, rarest first. How many of these two groups share bounds the
+similarity of their members, so only groups that qualify are opened and those members
+compared that aren't connected yet. Connected classes share a component.
 
 No link is lost: the order of tokens, the classes and the groups only save work. A
 text of fewer than five words has its whole word sequence as the one shingle; a null,
@@ -32,6 +32,8 @@ SIMILAR, OF = 75, 100
 LEAST_HASHES, SHARED_HASHES = 8, 2
 # Counters that tell common shingles from rare ones, and bits that tell which texts a comparison needs.
 COUNTERS, FILTER_BITS = 1 << 22, 1 << 26
+# Members of a group, about.
+GROUP = 100
 # Tokens of the matrix, and texts compared with one text, that a task handles together.
 TASK_TOKENS, TASK_TEXTS = 1_000_000, 200
 
@@ -126,23 +128,14 @@ def shared_tokens(packed: DataFrame, total: int) -> DataFrame:
     return map_batches(packed.repartition(min(256, total // TASK_TOKENS + 1), "part"), "token long, class long, n long", run)
 
 
-def compared(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that are similar. A class with many partners is compared in several tasks."""
-    spark = documents.sparkSession
-    pairs = stored(pairs.distinct(), "pairs")
-    salts = pairs.groupBy("a").agg(F.ceil(F.count("*") / TASK_TEXTS).alias("salts"))
-    pairs = pairs.join(salts, "a").withColumn("salt", F.pmod(F.xxhash64("b"), F.col("salts")))
-    wanted = pairs.select("a", "salt", F.col("b").alias("class"), F.lit(False).alias("first")).unionByName(
-        salts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("a").alias("class"), F.lit(True).alias("first"))
-    )
-    wanted = wanted.join(classes.select("class", "doc_id"), "class")
-    # A filter of fixed size keeps most other texts out of the shuffle.
+def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """``wanted`` with the ``text`` of its ``doc_id``; a filter of fixed size keeps most other texts out of the shuffle."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     words = wanted.select((bit / 32).cast("int").alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int")).alias("bit"))
     rows = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     mask = np.zeros(FILTER_BITS // 32, np.int64)
     mask[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    shared = spark.sparkContext.broadcast(mask)
+    shared = documents.sparkSession.sparkContext.broadcast(mask)
 
     def pick(batches):
         for batch in batches:
@@ -150,9 +143,19 @@ def compared(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> Data
             yield batch.filter(pa.array((shared.value[at >> 5] >> (at & 31) & 1).astype(bool)))
 
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), bit.alias("at"), text_bytes().alias("text"))
-    texts = texts.mapInArrow(pick, texts.schema).drop("at")
-    rows = wanted.join(texts, "doc_id").select("a", "salt", "first", "class", "text")
-    rows = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.desc("first"))
+    return wanted.join(texts.mapInArrow(pick, texts.schema).drop("at"), "doc_id")
+
+
+def compared(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes that are similar. A class with many partners is compared in several tasks."""
+    pairs = stored(pairs.distinct(), "pairs")
+    salts = pairs.groupBy("a").agg(F.ceil(F.count("*") / TASK_TEXTS).alias("salts"))
+    pairs = pairs.join(salts, "a").withColumn("salt", F.pmod(F.xxhash64("b"), F.col("salts")))
+    wanted = pairs.select("a", "salt", F.col("b").alias("class"), F.lit(False).alias("first")).unionByName(
+        salts.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("a").alias("class"), F.lit(True).alias("first"))
+    )
+    rows = with_texts(wanted.join(classes.select("class", "doc_id"), "class"), documents)
+    rows = rows.select("a", "salt", "first", "class", "text").repartition("a", "salt").sortWithinPartitions("a", "salt", F.desc("first"))
 
     def run(batches):
         current, own = None, None
@@ -185,29 +188,76 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def between_groups(tokens_: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of classes from different groups that the token-group matrix can't rule out."""
-    groups = labels.groupBy("component").agg(F.count("*").alias("size"))
-    rows = tokens_.join(labels.join(groups, "component"), "class", "left").select(
-        "token", "class", "n", F.coalesce("component", "class").alias("group"), F.coalesce("size", F.lit(1)).alias("size")
+def groups_of(classes: DataFrame, near: DataFrame, labels: DataFrame) -> DataFrame:
+    """(class, doc_id, n, component, group): alike classes, linked or not, in groups of about ``GROUP`` members."""
+    hubs = near.groupBy(F.col("b").alias("class")).agg(F.max_by("a", F.struct("count", "a")).alias("hub"))
+    of_hub = labels.select(F.col("class").alias("hub"), F.col("component").alias("hub_component"))
+    rows = classes.select("class", "doc_id", "n").join(labels, "class", "left").join(hubs, "class", "left").join(of_hub, "hub", "left")
+    rows = rows.withColumn("alike", F.coalesce("component", "hub_component", "hub", "class"))
+    parts = rows.groupBy("alike").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    group = F.xxhash64("alike", F.pmod(F.xxhash64("class"), F.col("parts")))
+    return stored(rows.join(parts, "alike").select(
+        "class", "doc_id", "n", F.coalesce("component", "class").alias("component"), group.alias("group")
+    ), "groups")
+
+
+def qualifying_groups(tokens_: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (group, other) that the token-group matrix can't rule out, and groups with unlinked members, paired with themselves."""
+    matrix = tokens_.select("token", "class").join(groups, "class").groupBy("token", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = stored(matrix, "matrix")
+    other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("group", "low", "high")])
+    fits = (F.col("other_high") * OF >= F.col("low") * SIMILAR) & (F.col("high") * OF >= F.col("other_low") * SIMILAR)
+    pairs = matrix.join(other, "token").where((F.col("group") < F.col("other_group")) & fits).groupBy("group", F.col("other_group").alias("other")).agg(
+        F.count("*").alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.min("other_low").alias("other_low"), F.max("other_high").alias("other_high"),
     )
-    several = rows.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rows = stored(rows.join(several.select("token"), "token"), "matrix")
-    matrix = rows.groupBy("token", "group", "size").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    # The smaller group's documents ask; the larger one's token union answers.
-    other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("group", "size", "low", "high")])
-    ahead = F.struct("size", "group") < F.struct(F.col("other_size").alias("size"), F.col("other_group").alias("group"))
-    fits = (F.col("other_high") * OF >= F.col("n") * SIMILAR) & (F.col("n") * OF >= F.col("other_low") * SIMILAR)
-    asked = rows.join(other, "token").where(ahead & fits).groupBy("class", "n", "other_group").agg(
-        F.count("*").alias("shared"), F.min("other_low").alias("low"), F.max("other_high").alias("high")
-    )
-    # Beyond the shared necessary tokens, at most needed(n) - 1 of the larger set's can be shared.
-    least = lambda m: (F.col("n") + m) * (SIMILAR / (SIMILAR + OF)) - F.greatest("n", m) * (SIMILAR / OF)
-    low, high = F.greatest("low", F.col("n") * (SIMILAR / OF)), F.least("high", F.col("n") * (OF / SIMILAR))
-    asked = asked.where(F.col("shared") + 1e-6 >= F.least(least(low), least(high)))
-    members = rows.select(F.col("group").alias("other_group"), F.col("class").alias("b"), F.col("n").alias("m")).distinct()
-    pairs = asked.join(members, "other_group").where((F.col("m") * OF >= F.col("n") * SIMILAR) & (F.col("n") * OF >= F.col("m") * SIMILAR))
-    return pairs.select(F.col("class").alias("a"), "b")
+    # Sets of n and m tokens must share (n + m) * 3/7 of them. Beyond the shared necessary tokens, these can be at most
+    # three quarters of the larger set. The difference is least at the ends of the groups' sizes.
+    least = lambda n, m: (F.col(n) + F.col(m)) * (SIMILAR / (SIMILAR + OF)) - F.greatest(n, m) * (SIMILAR / OF)
+    bound = F.least(*(least(n, m) for n in ("low", "high") for m in ("other_low", "other_high")))
+    apart = groups.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return pairs.where(F.col("shared") + 1e-6 >= bound).select("group", "other").unionByName(apart.select("group", F.col("group").alias("other")))
+
+
+def opened(pairs: DataFrame, groups: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links (a, b) between the members of each pair of groups; members that are connected already aren't compared."""
+    sides = F.array_distinct(F.array("group", "other"))
+    wanted = pairs.select(F.col("group").alias("left"), F.col("other").alias("right"), F.explode(sides).alias("group"))
+    rows = with_texts(wanted.join(groups, "group"), documents).select("left", "right", "group", "class", "component", "text")
+    rows = rows.repartition("left", "right").sortWithinPartitions("left", "right")
+
+    def compare(left, right, members):
+        found, root = [], {}
+
+        def component(c):
+            while c in root:
+                c = root[c]
+            return c
+
+        sides = [[m for m in members if m[0] == side] for side in (left, right)]
+        for k, (_, a, own, first) in enumerate(sides[0]):
+            for _, b, others, second in sides[1][k + 1 if left == right else 0 :]:
+                x, y = component(own), component(others)
+                small, large = sorted((len(first), len(second)))
+                if x != y and OF * small >= SIMILAR * large and similar(first, second):
+                    root[x] = y
+                    found.append((a, b))
+        return found
+
+    def run(batches):
+        current, members = None, []
+        for batch in batches:
+            links = []
+            for left, right, group, name, component, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if (left, right) != current:
+                    links += compare(*current, members) if members else []
+                    current, members = (left, right), []
+                members.append((group, name, component, shingles(text)))
+            yield list(zip(*links)) or [[], []]
+        if members:
+            yield list(zip(*compare(*current, members))) or [[], []]
+
+    return stored(map_batches(rows, "a long, b long", run), "links")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -228,12 +278,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     ranks = keys.groupBy("class").agg(F.sum("sharing").alias("rank"))
     heads = keys.join(ranks, "class").groupBy("place", "key").agg(F.max_by("class", F.struct("rank", "class")).alias("a"))
     near = keys.join(heads, ["place", "key"]).where("class <> a").groupBy("a", F.col("class").alias("b")).count()
-    links = compared(near.where(F.col("count") >= SHARED_HASHES).select("a", "b"), classes, documents)
+    near = stored(near.where(F.col("count") >= SHARED_HASHES), "near")
+    links = compared(near.select("a", "b"), classes, documents)
     labels = components(links)
 
     total = classes.agg(F.sum(F.col("n") - F.ceil(F.col("n") * SIMILAR / OF) + 1)).first()[0] or 0
     shared = stored(shared_tokens(tokens(documents, common), total), "tokens")
-    links = links.unionByName(compared(between_groups(shared, labels), classes, documents))
+    groups = groups_of(classes, near, labels)
+    links = links.unionByName(opened(qualifying_groups(shared, groups), groups, documents))
     # Rows that repeat an id tie their classes together.
     tied = sets.where("class IS NOT NULL").groupBy("doc_id").agg(F.min("class").alias("a"), F.collect_set("class").alias("all")).where(F.size("all") > 1)
     labels = components(links.unionByName(tied.select("a", F.explode("all").alias("b"))))
