@@ -189,25 +189,34 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def groups_of(classes: DataFrame, near: DataFrame, labels: DataFrame) -> DataFrame:
-    """(class, doc_id, n, component, group): alike classes, linked or not, in groups of about ``GROUP`` members."""
+    """(class, doc_id, n, component, group, side): alike classes in groups of about ``GROUP`` members.
+
+    Linked classes have groups apart from the others. All groups of a component are on one
+    ``side``, as their members needn't be compared with each other; any other group is its own.
+    """
     hubs = near.groupBy(F.col("b").alias("class")).agg(F.max_by("a", F.struct("count", "a")).alias("hub"))
     of_hub = labels.select(F.col("class").alias("hub"), F.col("component").alias("hub_component"))
     rows = classes.select("class", "doc_id", "n").join(labels, "class", "left").join(hubs, "class", "left").join(of_hub, "hub", "left")
     rows = rows.withColumn("alike", F.coalesce("component", "hub_component", "hub", "class"))
-    parts = rows.groupBy("alike").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    group = F.xxhash64("alike", F.pmod(F.xxhash64("class"), F.col("parts")))
-    return stored(rows.join(parts, "alike").select(
-        "class", "doc_id", "n", F.coalesce("component", "class").alias("component"), group.alias("group")
+    rows = rows.withColumn("linked", F.isnotnull("component"))
+    parts = rows.groupBy("alike", "linked").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    group = F.xxhash64("alike", "linked", F.pmod(F.xxhash64("class"), F.col("parts")))
+    return stored(rows.join(parts, ["alike", "linked"]).select(
+        "class", "doc_id", "n", F.coalesce("component", "class").alias("component"), group.alias("group"),
+        F.coalesce("component", group).alias("side"),
     ), "groups")
 
 
 def qualifying_groups(tokens_: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (group, other) that the token-group matrix can't rule out, and groups with unlinked members, paired with themselves."""
-    matrix = tokens_.select("token", "class").join(groups, "class").groupBy("token", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = tokens_.select("token", "class").join(groups, "class").groupBy("token", "group", "side").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     matrix = stored(matrix, "matrix")
-    other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("group", "low", "high")])
+    other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("group", "side", "low", "high")])
+    # Most tokens of a large component occur nowhere else; these rule out nothing.
+    several = matrix.groupBy("token").agg(F.min("side").alias("first"), F.max("side").alias("last")).where("first < last")
     fits = (F.col("other_high") * OF >= F.col("low") * SIMILAR) & (F.col("high") * OF >= F.col("other_low") * SIMILAR)
-    pairs = matrix.join(other, "token").where((F.col("group") < F.col("other_group")) & fits).groupBy("group", F.col("other_group").alias("other")).agg(
+    pairs = matrix.join(several.select("token"), "token", "left_semi").join(other, "token")
+    pairs = pairs.where((F.col("side") < F.col("other_side")) & fits).groupBy("group", F.col("other_group").alias("other")).agg(
         F.count("*").alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"),
         F.min("other_low").alias("other_low"), F.max("other_high").alias("other_high"),
     )
