@@ -34,6 +34,8 @@ LEAST_HASHES, SHARED_HASHES = 8, 2
 COUNTERS, FILTER_BITS = 1 << 22, 1 << 26
 # Members of a group, about.
 GROUP = 100
+# The sizes of a group's members differ by a factor of at most exp(1 / SIZE_BANDS), which keeps the bounds tight.
+SIZE_BANDS = 8
 # Tokens of the matrix, and texts compared with one text, that a task handles together.
 TASK_TOKENS, TASK_TEXTS = 1_000_000, 200
 
@@ -189,7 +191,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def groups_of(classes: DataFrame, near: DataFrame, labels: DataFrame) -> DataFrame:
-    """(class, doc_id, n, component, group, side): alike classes in groups of about ``GROUP`` members.
+    """(class, doc_id, n, component, group, side): alike classes of similar size in groups of about ``GROUP`` members.
 
     Linked classes have groups apart from the others. All groups of a component are on one
     ``side``, as their members needn't be compared with each other; any other group is its own.
@@ -198,10 +200,10 @@ def groups_of(classes: DataFrame, near: DataFrame, labels: DataFrame) -> DataFra
     of_hub = labels.select(F.col("class").alias("hub"), F.col("component").alias("hub_component"))
     rows = classes.select("class", "doc_id", "n").join(labels, "class", "left").join(hubs, "class", "left").join(of_hub, "hub", "left")
     rows = rows.withColumn("alike", F.coalesce("component", "hub_component", "hub", "class"))
-    rows = rows.withColumn("linked", F.isnotnull("component"))
-    parts = rows.groupBy("alike", "linked").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    group = F.xxhash64("alike", "linked", F.pmod(F.xxhash64("class"), F.col("parts")))
-    return stored(rows.join(parts, ["alike", "linked"]).select(
+    rows = rows.withColumn("linked", F.isnotnull("component")).withColumn("band", F.floor(F.log("n") * SIZE_BANDS))
+    parts = rows.groupBy("alike", "linked", "band").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
+    group = F.xxhash64("alike", "linked", "band", F.pmod(F.xxhash64("class"), F.col("parts")))
+    return stored(rows.join(parts, ["alike", "linked", "band"]).select(
         "class", "doc_id", "n", F.coalesce("component", "class").alias("component"), group.alias("group"),
         F.coalesce("component", group).alias("side"),
     ), "groups")
