@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import date_from_key
@@ -73,6 +73,40 @@ def cohort_retention(star: Star) -> DataFrame:
     )
 
 
+def repeat_purchase_gap(star: Star) -> DataFrame:
+    """Per first-purchase month: buyers, repeat buyers and the days between a buyer's consecutive orders.
+
+    A buyer's orders of one day are counted first, so no buyer has more rows than the calendar has days.
+    """
+    days = buyer_orders(star).groupBy("customer_unique_id", "purchase_date").agg(F.count(F.lit(1)).alias("n"))
+    buyer = Window.partitionBy("customer_unique_id")
+    days = days.select(
+        _month_index(F.min("purchase_date").over(buyer)).alias("cohort"),
+        (F.sum("n").over(buyer) > 1).cast("long").alias("repeat"),
+        F.date_diff("purchase_date", F.lag("purchase_date").over(buyer.orderBy("purchase_date"))).alias("gap"),
+        "n",
+    )
+    # A day's first order follows the day before it (no gap on a buyer's first day), its others follow at once.
+    gaps = F.array(
+        F.struct("gap", F.lit(1).cast("long").alias("times")), F.struct(F.lit(0).alias("gap"), (F.col("n") - 1).alias("times"))
+    )
+    counted = (
+        days.select("cohort", "repeat", F.inline(gaps))
+        .filter(F.col("times") > 0)
+        .groupBy("cohort", "gap")
+        .agg(F.sum("times").alias("times"), F.sum("repeat").alias("repeat"))
+    )
+    first_day = F.col("gap").isNull()
+    total = F.sum(F.when(~first_day, F.col("times")))
+    return counted.groupBy("cohort").agg(
+        F.sum(F.when(first_day, F.col("times"))).alias("buyers"),
+        F.sum(F.when(first_day, F.col("repeat"))).alias("repeat_buyers"),
+        F.coalesce(total, F.lit(0)).cast("long").alias("gaps"),
+        (F.sum(F.col("gap") * F.col("times")) / total).cast("double").alias("mean_gap_days"),
+        F.percentile("gap", 0.5, F.col("times")).cast("double").alias("median_gap_days"),
+    ).select(_month_label(F.col("cohort")).alias("cohort_month"), "buyers", "repeat_buyers", "gaps", "mean_gap_days", "median_gap_days")
+
+
 def churn_features(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_OF) -> DataFrame:
     """Per buyer with an order on or before ``cutoff``: activity, spend, delivery, reviews, top category."""
     orders = buyer_orders(star).filter(F.col("purchase_date") <= F.lit(cutoff))
@@ -199,6 +233,11 @@ def churn_model_scores(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_
 
 # Jobs over a folder of raw feeds.
 
+def repeat_purchase_gap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Days between consecutive orders of a buyer, per month of its first purchase."""
+    return repeat_purchase_gap(star_from_folder(spark, sf_dir))
+
+
 def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohort retention of buyers."""
     return cohort_retention(star_from_folder(spark, folder))

@@ -27,6 +27,17 @@ SELECT printf('%04d-%02d', grid.cohort // 12, grid.cohort % 12 + 1) AS cohort_mo
 FROM grid LEFT JOIN act ON grid.cohort = act.cohort AND grid.k = act.k)"""
 )
 
+REPEAT_PURCHASE_GAP_SQL = with_ctes(
+    """SELECT * FROM (
+WITH o AS (SELECT customer_unique_id, min(purchase_date) OVER (PARTITION BY customer_unique_id) AS first_date,
+             date_diff('day', lag(purchase_date) OVER (PARTITION BY customer_unique_id ORDER BY purchase_date), purchase_date) AS gap
+           FROM buyer_orders)
+SELECT strftime(first_date, '%Y-%m') AS cohort_month, count(DISTINCT customer_unique_id) AS buyers,
+  count(DISTINCT customer_unique_id) FILTER (WHERE gap IS NOT NULL) AS repeat_buyers, count(gap) AS gaps,
+  avg(gap) AS mean_gap_days, median(gap) AS median_gap_days
+FROM o GROUP BY 1)"""
+)
+
 CHURN_FEATURES_SQL = with_ctes(
     """SELECT * FROM (
 WITH bo AS (SELECT * FROM buyer_orders WHERE purchase_date <= DATE '2023-06-30'),
