@@ -6,7 +6,9 @@ rarest words (its prefix); blocks and templates are joined on those alone. Too f
 template words in the block (length filter), or too few after the shared one
 (positional filter), rule a pair out before the words are compared in full.
 
-A block is a line, or a paragraph of several lines. Short names of licences are looked
+A block is a line, or a paragraph of several lines. In a long one, where running text
+would hold any common words, the template's words must stand close together: it is
+compared window by window, and the windows overlap by half. Short names of licences are looked
 for as phrases besides. Everything runs as Spark expressions. A null, empty or
 wordless text has no label and the score 0. Repeated ids each get the labels of all.
 """
@@ -42,8 +44,8 @@ TEMPLATES = (
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
 THRESHOLD = 0.8
-# A block of more words than this many times the template's is running text, not a notice.
-LONGEST = 6
+# Words of a window, as a multiple of the template's. Blocks that are no longer are compared as a whole.
+WINDOW = 6
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -91,6 +93,14 @@ def find_phrases(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Dat
     )
 
 
+def most_shared(template: Column, block: Column, size: Column) -> Column:
+    """The most words of ``template`` that any ``size`` words in a row of the block hold; windows step by half of that."""
+    shared = lambda words: lambda first: F.size(F.array_intersect(template, F.slice(words, first, size)))
+    windows = lambda words: F.sequence(F.lit(1), F.size(words), (size / 2).cast("int"))
+    # As the argument of a function, the block is cut into words once and not for every window.
+    return F.transform(F.array(words_of(block)), lambda words: F.array_max(F.transform(windows(words), shared(words))))[0]
+
+
 def find_notices(
     documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -107,7 +117,7 @@ def find_notices(
         needed = math.ceil(threshold * len(words) - 1e-9)
         chosen.append(words[: len(words) - needed + 1])
         for place, word in enumerate(chosen[-1]):
-            struct = {"label": label, "word": word, "after": len(words) - place, "needed": needed, "most": LONGEST * len(text.split())}
+            struct = {"label": label, "word": word, "after": len(words) - place, "needed": needed, "window": WINDOW * len(text.split())}
             columns = [F.lit(v).alias(k) for k, v in struct.items()]
             prefixes.append(F.struct(*columns, F.array(*map(F.lit, words)).alias("template")))
     prefix = spark.range(1).select(F.inline(F.array(*prefixes)))
@@ -121,19 +131,23 @@ def find_notices(
     # The block's template words, rarest first.
     held = F.array_intersect(F.array(*map(F.lit, ordered)), words_of(F.col("block")))
     least = min((math.ceil(threshold * len(set(t.split())) - 1e-9) for _, t in templates), default=0)
-    blocks = blocks.select("doc_id", F.length("block").alias("size"), held.alias("held")).where(F.size("held") >= least)
-    tokens = blocks.select("doc_id", "size", "held", F.posexplode("held").alias("place", "word"))
+    blocks = blocks.select("doc_id", "block", held.alias("held")).where(F.size("held") >= least)
+    tokens = blocks.select("doc_id", "block", "held", F.posexplode("held").alias("place", "word"))
     pairs = tokens.join(F.broadcast(prefix), "word").where(
-        # A word has more than one character, so this many characters hold fewer words than allowed.
-        (F.col("size") <= 8 * F.col("most"))
-        & (F.size("held") >= F.col("needed"))
+        (F.size("held") >= F.col("needed"))
         & (F.least(F.size("held") - F.col("place"), F.col("after")) >= F.col("needed") - (F.size("template") - F.col("after")))
     )
-    shared = F.size(F.array_intersect("template", "held"))
+    both = F.array_intersect("template", "held")
+    # Several words of a prefix may lead to one pair; the rarest stands for all.
+    pairs = pairs.where((F.size(both) >= F.col("needed")) & (both[0] == F.col("word")))
+    # Eight characters a word, with its separators, are more than notices have.
+    short = F.length("block") <= 8 * F.col("window")
+    shared = F.when(short, F.size(both)).otherwise(most_shared(F.col("template"), F.col("block"), F.col("window")))
     return (
-        pairs.where(shared >= F.col("needed"))
+        pairs.select("doc_id", "label", "template", "needed", shared.alias("shared"))
+        .where(F.col("shared") >= F.col("needed"))
         .groupBy("doc_id")
-        .agg(F.collect_set("label").alias("notice_labels"), F.max(shared / F.size("template")).alias("containment"))
+        .agg(F.collect_set("label").alias("notice_labels"), F.max(F.col("shared") / F.size("template")).alias("containment"))
     )
 
 

@@ -127,6 +127,16 @@ def test_license_notice_over_several_lines(spark):
     assert [(r.doc_id, r.notice_labels) for r in found] == [(0, [label])]
 
 
+def test_license_notice_in_long_blocks(spark):
+    label, notice = license_scan.TEMPLATES[-2]
+    code = "\n".join(f"value{k} = compute(value{k - 1})" for k in range(400))
+    words = notice.split()
+    spread = " ".join(f"{w} " + "other " * 40 for w in words)
+    texts = [f"{prose(900)} {notice} {prose(900)}".replace("\n", " "), f"# {' '.join(words[:9])}\n# {' '.join(words[9:])}\n{code}", spread]
+    found = license_scan.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.notice_labels, r.containment) for r in found) == [(0, [label], 1.0), (1, [label], 1.0)]
+
+
 def test_personal_data(documents, nothing):
     def expected(text):
         text, spans = text or "", []
