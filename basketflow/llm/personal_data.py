@@ -1,9 +1,9 @@
 """Finds personal data: exact patterns, and a skip-chain conditional random field that spreads their labels.
 
 The patterns find e-mail and IP addresses, card and phone numbers. The field looks at
-every token with a digit or an at-sign. Neighbours are linked, and so are distant
-tokens that are equal or end in the same digits; loopy message passing over these
-links makes a number that the patterns know in one place count elsewhere in the
+every token with a digit or an at-sign. Neighbours are linked, and distant tokens that
+are equal or end in the same digits are all linked to one hub, which has the label that
+patterns gave any of them; loopy message passing over these links makes a number that the patterns know in one place count elsewhere in the
 document too, written without its plus sign, say. Tokens that patterns found keep
 their label, and spans of the field never overlap them.
 
@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import re
 import string
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm.texts import documents_of, map_documents
+from basketflow.llm.texts import documents_of, map_batches, map_documents, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = (*KINDS, "none")
@@ -28,6 +29,10 @@ NONE = len(KINDS)
 # The field's weights are fitted on this many documents at most, those with the lowest hash of their id.
 TRAINING_ROWS = 4_000
 CERTAIN = 0.95
+# Log-odds of labels that patterns rule out; no number of links outweighs them.
+RULED_OUT = -1e9
+# Messages that change by less, in log-odds, have settled.
+SETTLED = 1e-3
 
 LOCAL_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -123,20 +128,21 @@ class SkipChain:
     neighbours: np.ndarray
     similar: np.ndarray
 
-    def beliefs(self, nodes: list[Node], rounds: int = 8) -> np.ndarray:
-        """Label probabilities of each token after ``rounds`` of message passing; known labels are clamped."""
-        own = np.array([self.weights[n.features].sum(axis=0) for n in nodes])
-        for k, node in enumerate(nodes):
-            if node.label is not None:
-                own[k] = np.where(np.arange(len(LABELS)) == node.label, 0.0, -50.0)
-        edges = [(k, k + 1, 0) for k in range(len(nodes) - 1)]
-        # A token is linked to the one before it with the same key, so repeats cost one link each.
-        last: dict[str, int] = {}
+    def beliefs(self, nodes: list[Node]) -> np.ndarray:
+        """Label probabilities of each token once the messages have settled; known labels are clamped."""
+        similar: dict[str, list[int]] = {}
         for k, node in enumerate(nodes):
             if node.key:
-                if node.key in last:
-                    edges.append((last[node.key], k, 1))
-                last[node.key] = k
+                similar.setdefault(node.key, []).append(k)
+        # Every token is one step from its hub, so repeats cost one link each and none is too far for a label.
+        hubs = [members for members in similar.values() if len(members) > 1]
+        own = np.zeros((len(nodes) + len(hubs), len(LABELS)))
+        own[: len(nodes)] = self.weights[[n.features for n in nodes]].sum(axis=1)
+        for k, known in enumerate([{n.label} for n in nodes] + [{nodes[m].label for m in members} for members in hubs]):
+            if known := known - {None}:
+                own[k] = np.where(np.isin(np.arange(len(LABELS)), list(known)), 0.0, RULED_OUT)
+        edges = [(k, k + 1, 0) for k in range(len(nodes) - 1)]
+        edges += [(k, hub, 1) for hub, members in enumerate(hubs, len(nodes)) for k in members]
         if not edges:
             return softmax(own)
         left, right, kind = map(np.array, zip(*edges))
@@ -144,17 +150,23 @@ class SkipChain:
         source, target = np.concatenate((left, right)), np.concatenate((right, left))
         potentials = np.concatenate((potentials, potentials.transpose(0, 2, 1)))
         back = np.roll(np.arange(len(source)), len(left))
-        messages = np.zeros((len(source), len(LABELS)))
-        for _ in range(rounds):
+        messages, change = np.zeros((len(source), len(LABELS))), np.inf
+        # In as many rounds as there are nodes, a message reaches all of them; most texts settle much sooner.
+        for _ in range(max(len(own), 100)):
             total = own.copy()
             np.add.at(total, target, messages)
             sent = (total[source] - messages[back])[:, :, None] + potentials
             top = sent.max(axis=1)
-            messages = top + np.log(np.exp(sent - top[:, None]).sum(axis=1))
-            messages -= messages.max(axis=1, keepdims=True)
+            new = top + np.log(np.exp(sent - top[:, None]).sum(axis=1))
+            new -= new.max(axis=1, keepdims=True)
+            last, change = change, np.abs(new - messages).max()
+            # Messages that swing instead of settling are averaged.
+            messages = new if change < last else (new + messages) / 2
+            if change < SETTLED:
+                break
         total = own.copy()
         np.add.at(total, target, messages)
-        return softmax(total)
+        return softmax(total[: len(nodes)])
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -162,33 +174,37 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def fit(groups: list[tuple[list[int], list[int], list[int]]], size: int = 1 << 12) -> SkipChain:
-    """Piecewise fit: logistic regression for tokens, smoothed log-odds of label pairs for links.
+def outcomes(nodes: list[Node]) -> Counter:
+    """How often tokens have (features, label), and links (kind, labels of both ends); kinds: 0 neighbours, 1 similar."""
+    found, last = Counter(), {}
+    labels = [NONE if n.label is None else n.label for n in nodes]
+    found.update(((0, *pair), ()) for pair in zip(labels, labels[1:]))
+    for node, label in zip(nodes, labels):
+        found[(label,), tuple(node.features)] += 1
+        if node.key:
+            if node.key in last:
+                found[(1, last[node.key], label), ()] += 1
+            last[node.key] = label
+    return found
 
-    ``groups`` holds, per document, the features (three per token), labels and key numbers (0: none).
-    """
+
+def fit(counted: dict[tuple[tuple, tuple], int], size: int = 1 << 12) -> SkipChain:
+    """Piecewise fit to ``outcomes``: logistic regression for tokens, smoothed log-odds of label pairs for links."""
     n = len(LABELS)
     pairs = np.full((2, n, n), 0.05)
     weights = np.zeros((size, n))
-    features, labels = [], []
-    for hashed, own, keys in groups:
-        features += hashed
-        labels += own
-        last: dict[int, int] = {}
-        for k, key in enumerate(keys):
-            if k:
-                pairs[0][own[k - 1], own[k]] += 1
-            if key:
-                if key in last:
-                    pairs[1][last[key], own[k]] += 1
-                last[key] = own[k]
-    if labels:
-        rows, truth = np.array(features).reshape(-1, 3), np.eye(n)[labels]
+    tokens = sorted((features, *label, times) for (label, features), times in counted.items() if features)
+    for (link, features), times in counted.items():
+        if not features:
+            pairs[link] += times
+    if tokens:
+        features, labels, times = map(np.array, zip(*tokens))
+        truth = np.eye(n)[labels]
         for _ in range(200):
-            step = truth - softmax(weights[rows].sum(axis=1))
+            step = (truth - softmax(weights[features].sum(axis=1))) * times[:, None]
             gradient = np.zeros_like(weights)
-            np.add.at(gradient, rows.reshape(-1), np.repeat(step, 3, axis=0))
-            weights += 2.0 * gradient / len(labels) ** 0.5 / (1 + np.abs(gradient)) - 1e-3 * weights
+            np.add.at(gradient, features.reshape(-1), np.repeat(step, 3, axis=0))
+            weights += 2.0 * gradient / times.sum() ** 0.5 / (1 + np.abs(gradient)) - 1e-3 * weights
     links = []
     for both in pairs:
         chance = both / both.sum()
@@ -197,21 +213,21 @@ def fit(groups: list[tuple[list[int], list[int], list[int]]], size: int = 1 << 1
 
 
 def train(documents: DataFrame, most_rows: int = TRAINING_ROWS) -> SkipChain:
-    """Fits the field to what the patterns label in a bounded sample of documents."""
+    """Fits the field to what the patterns label in a bounded sample of documents, each read to its end."""
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-
-    def evaluate(text: bytes) -> tuple:
-        decoded = text.decode("utf-8", "replace")
-        nodes = nodes_of(decoded, pattern_spans(decoded))[:1000]
-        return (
-            [f for n in nodes for f in n.features], [NONE if n.label is None else n.label for n in nodes],
-            [stable_hash(n.key) if n.key else 0 for n in nodes],
-        )
-
-    columns = "features array<int>, labels array<int>, keys array<long>"
-    rows = map_documents(sample, columns, lambda: evaluate, ()).where("size(labels) > 0").toArrow()
-    return fit(list(zip(*(rows[c].to_pylist() for c in ("features", "labels", "keys")))))
+    sample = documents.join(F.broadcast(chosen), "doc_id", "left_semi").select(text_bytes())
+
+    def count(batches):
+        found = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                decoded = text.as_py().decode("utf-8", "replace")
+                found.update(outcomes(nodes_of(decoded, pattern_spans(decoded))))
+        yield [[k[0] for k in found], [k[1] for k in found], list(found.values())]
+
+    rows = map_batches(sample, "labels array<int>, features array<int>, n long", count)
+    rows = rows.groupBy("labels", "features").agg(F.sum("n").alias("n")).toArrow().to_pylist()
+    return fit({(tuple(r["labels"]), tuple(r["features"])): r["n"] for r in rows})
 
 
 def find_personal_data(documents: DataFrame, model: SkipChain, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

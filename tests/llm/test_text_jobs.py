@@ -173,6 +173,23 @@ def test_similar_numbers_share_a_label():
     assert [personal_data.LABELS[k] for k in field.beliefs(nodes)[:2].argmax(axis=1)] == ["phone", "phone"]
 
 
+def test_all_repeats_of_a_number_share_its_label():
+    weights = np.zeros((1 << 12, 5))
+    weights[:, personal_data.NONE] = 0.5
+    field = personal_data.SkipChain(weights, np.zeros((5, 5)), 8 * np.eye(5))
+    text = "call +1 (663) 555-6869" + ", or 663 555 6869" * 60  # a made-up number
+    nodes = personal_data.nodes_of(text, personal_data.pattern_spans(text))
+    beliefs = field.beliefs(nodes)
+    assert len(nodes) == 61 and (beliefs[:, personal_data.KINDS.index("phone")] > personal_data.CERTAIN).all()
+
+
+def test_training_reads_documents_to_their_end(spark):
+    text = "in 2019 " * 1500 + "+1 (663) 555-6869 " * 50  # a made-up number
+    field = personal_data.train(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    node = personal_data.nodes_of("+1 (663) 555-6869", [])[0]
+    assert field.weights[node.features].sum(axis=0).argmax() == personal_data.KINDS.index("phone")
+
+
 def test_graded_quality_on_held_out_rows(spark, nothing):
     def text(grade):
         words = prose(80).split()
