@@ -7,7 +7,9 @@ Where that shingle occurs, its offset in the window gives the only possible plac
 the window must fit between the text's ends, and the words there must be the same.
 
 A null, empty or wordless text, of a document or an item, holds and gives no window.
-Repeated items count once per ``item_id``; items without id are left out.
+Repeated items count once per ``item_id``. Passages of items without id are found like
+all others; only the lists of ids leave them out. Every document row has its own
+result, also where rows repeat a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm.texts import documents_of, map_batches, map_documents, plain_words, text_bytes
+from basketflow.llm.texts import documents_of, map_batches, map_documents, plain_words, stored, text_bytes
 
 WINDOW = 10
 SHINGLE = 4
@@ -29,13 +31,13 @@ BLOCK_BYTES = 8_000_000
 class ItemWindows:
     """Windows of one block of items, and the shingle through which each is found."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int, shingle: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int, shingle: int):
         self.owners: dict[bytes, set[str]] = {}
         for item, text in items:
             words = plain_words(text)
             size = min(window, words.count)
             for first in range(words.count - size + 1 if size else 0):
-                self.owners.setdefault(words.slice(first, size), set()).add(item)
+                self.owners.setdefault(words.slice(first, size), set()).update([] if item is None else [item])
         self.texts = sorted(self.owners)
         self.shingle = shingle
         self.hashes = []
@@ -113,29 +115,32 @@ def find_items(
     """Per document: ``n_words``, ``item_ids`` found in it and ``hit_words``, the positions inside found windows.
 
     Items are taken in blocks of bounded size, so their number is not limited; several
-    blocks cost one pass over the documents each, and their hits are put together by
-    ``doc_id`` (the other kept columns then come from any row of that id).
+    blocks cost one pass over the documents each, and their hits are put together by a
+    key that each row gets before.
     """
-    items = items.where("item_id IS NOT NULL").select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    items = items.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
+    if blocks > 1:
+        # Stored, as the keys would differ from pass to pass otherwise.
+        columns = [F.col(f"`{c}`") for c in dict.fromkeys((*keep, "text"))]
+        documents = stored(documents.select(F.monotonically_increasing_id().alias("row key"), *columns), "keyed-documents", "zstd")
     parts = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         windows = ItemWindows([(r.item_id, bytes(r.text)) for r in own.toLocalIterator()], window, shingle)
         windows.choose(shingle_counts(documents, windows.vocabulary) if windows.texts else {})
-        parts.append(_found(documents, windows, keep))
+        parts.append(_found(documents, windows, keep if blocks == 1 else ("row key", *keep)))
     if blocks == 1:
         return parts[0]
     whole = parts[0]
     for part in parts[1:]:
         whole = whole.unionByName(part)
-    return whole.groupBy("doc_id").agg(
-        *[F.first(c).alias(c) for c in keep if c != "doc_id"],
-        F.first("n_words").alias("n_words"),
+    return whole.groupBy("row key").agg(
+        *[F.first(f"`{c}`").alias(c) for c in whole.columns if c not in ("row key", "item_ids", "hit_words")],
         F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),
         F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
-    )
+    ).drop("row key")
 
 
 def _found(documents: DataFrame, windows: ItemWindows, keep: tuple[str, ...]) -> DataFrame:

@@ -287,6 +287,20 @@ def test_decontamination(documents, nothing, spark, monkeypatch):
     assert decontamination.find_items(nothing, items).count() == 0
 
 
+def test_decontamination_of_repeated_and_missing_ids(spark, monkeypatch):
+    passages = [prose(30) for _ in range(3)]
+    items = spark.createDataFrame([("1", passages[0]), ("2", passages[1]), (None, passages[2])], "item_id string, text string")
+    texts = [(None, "clean"), (None, "also clean"), (None, passages[0]), (5, "clean too"), (5, passages[1]), (6, passages[2])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for size in (decontamination.BLOCK_BYTES, 100):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        found = decontamination.find_items(docs, items, keep=("doc_id", "text")).collect()
+        assert sorted((r.text, r.item_ids, len(r.hit_words) > 0) for r in found) == sorted(
+            (text, owners, text in passages) for (_, text), owners in zip(texts, ([], [], ["1"], [], ["2"], []))
+        )
+        assert {r.text for r in decontamination.without_items(docs, items).collect()} == {"clean", "also clean", "clean too"}
+
+
 def test_pieces_equal_the_library(documents, nothing):
     from sentencepiece import SentencePieceProcessor
 
