@@ -310,9 +310,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without those near-duplicates that have a smaller ``doc_id`` in their component."""
-    copies = near_duplicates(documents).where("doc_id <> component_id").select(F.col("doc_id").alias("copy id")).distinct()
-    return documents.join(copies, documents["doc_id"] == F.col("copy id"), "left_anti")
+    """One document of each group of near-duplicates, the one with the least ``doc_id``.
+
+    Groups are made of rows, so copies go also where they repeat an id or have none; a
+    row with an id is preferred. Documents without words are no copies of each other.
+    """
+    names = documents.columns
+    plain = documents.select(F.monotonically_increasing_id().alias("row key"), *[F.col(f"`{c}`").alias(f"document {c}") for c in names])
+    # Stored, as the keys would differ from pass to pass otherwise.
+    rows = stored(plain, "keyed-documents", "zstd")
+    found = near_duplicates(rows.select(F.col("row key").alias("doc_id"), F.col("document text").alias("text")))
+    found = stored(found.select(F.col("doc_id").alias("row key"), "component_id"), "components")
+    # Groups of one row, most of them, need no choice.
+    several = found.groupBy("component_id").count().where("count > 1").select("component_id")
+    grouped = found.join(several, "component_id", "left_semi").join(rows.select("row key", "document doc_id"), "row key")
+    order = F.struct(F.isnull("document doc_id"), "document doc_id", "row key")
+    first = grouped.groupBy("component_id").agg(F.min_by("row key", order).alias("first"))
+    copies = grouped.join(first, "component_id").where(F.col("row key") != F.col("first")).select("row key")
+    return rows.join(copies, "row key", "left_anti").select(*[F.col(f"document {c}").alias(c) for c in names])
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -223,6 +223,16 @@ def test_near_duplicates(documents, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_with_repeated_and_missing_ids(spark):
+    first, second, third = (prose(100) for _ in range(3))
+    # Exact and near copies under one id, under none, and two different texts that share an id.
+    rows = [(1, first), (1, first), (None, first + " end"), (None, second), (None, second + " end"), (7, third), (7, "other words"), (None, None), (None, None)]
+    left = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").removesuffix(" end")) for r in left) == sorted(
+        [(1, first), (0, second), (7, third), (7, "other words"), (0, ""), (0, "")]
+    )
+
+
 def test_mixing_score(documents, nothing):
     held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(TEXTS))}
     words = {i: [*SPACED.findall(lower(t)), None] for i, t in enumerate(TEXTS)}
