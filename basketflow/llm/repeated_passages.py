@@ -8,8 +8,8 @@ merge into the next. Suffixes found twice lead to the exact comparison: stretche
 share a suffix are equal over their whole span, or else window by window.
 
 A null or empty text, or one shorter than a passage, loses nothing. Bytes are UTF-8,
-matches stay inside documents, and each occurrence goes, the first included. Rows
-without a ``doc_id`` are left out; rows that repeat one lose the passages of all of them.
+matches stay inside documents, and each occurrence goes, the first included. Every row
+is a document of its own, also where rows repeat a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class Spans:
 
 
 def suffixes(documents: DataFrame) -> DataFrame:
-    """(doc_id, mark, span, low, high) of every indexed suffix."""
+    """(row, mark, span, low, high) of every indexed suffix."""
 
     def run(batches):
         for batch in batches:
@@ -69,8 +69,7 @@ def suffixes(documents: DataFrame) -> DataFrame:
                         *(np.concatenate([getattr(s, name) for _, s in found]) for name in ("mark", "span", "low", "high")),
                     ]
 
-    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes())
-    return map_batches(rows, "doc_id long, mark long, span long, low int, high int", run)
+    return map_batches(documents.select("row", text_bytes()), "row long, mark long, span long, low int, high int", run)
 
 
 class SuffixLevels:
@@ -124,7 +123,7 @@ def compared_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
                                 column.append(value)
             yield out
 
-    pieces = map_batches(documents.where("doc_id IS NOT NULL").select(text_bytes()), "mark long, span long, bytes binary", cut)
+    pieces = map_batches(documents.select(text_bytes()), "mark long, span long, bytes binary", cut)
     pieces = pieces.join(marks, "mark").withColumn("slices", F.ceil(F.col("spans") / TASK_SPANS).cast("int"))
     pieces = pieces.select("mark", "span", "bytes", "slices", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
     pieces = pieces.repartition("mark", "slice").sortWithinPartitions("mark", "slice", "span")
@@ -165,29 +164,32 @@ def compared_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """(doc_id, ranges): byte ranges (start, end) of each document inside repeated passages; ranges may overlap."""
+    """(row, ranges): byte ranges (start, end) of each document inside repeated passages; ranges may overlap."""
     found = stored(suffixes(documents), "suffixes")
     levels, repeated = SuffixLevels(), None
     for batch in range(BATCHES):
-        marks = levels.add(found.where(F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)) == batch))
+        marks = levels.add(found.where(F.pmod(F.xxhash64("row"), F.lit(BATCHES)) == batch))
         repeated = marks if repeated is None else repeated.unionByName(marks)
     found = stored(found.join(repeated.distinct(), "mark", "left_semi"), "repeated-suffixes")
     spans = stored(found.groupBy("mark", "span").count(), "spans")
     several = spans.groupBy("mark").agg(F.count("*").alias("spans")).where("spans > 1")
     # Spans that occur twice are repeated as a whole; the others only where windows agree.
     whole = found.join(spans.where("count > 1").select("mark", "span"), ["mark", "span"], "left_semi")
-    whole = whole.select("doc_id", F.col("low").alias("start"), (F.col("high") + PASSAGE).alias("end"))
+    whole = whole.select("row", F.col("low").alias("start"), (F.col("high") + PASSAGE).alias("end"))
     once = found.join(spans.where("count = 1").select("mark", "span"), ["mark", "span"], "left_semi")
     partly = once.join(compared_windows(documents, several), "span").select(
-        "doc_id", (F.col("low") + F.col("first")).alias("start"), (F.col("low") + F.col("last") + PASSAGE).alias("end")
+        "row", (F.col("low") + F.col("first")).alias("start"), (F.col("low") + F.col("last") + PASSAGE).alias("end")
     )
-    return whole.unionByName(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return whole.unionByName(partly).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left of each text."""
-    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    ranges = stored(repeated_ranges(documents), "ranges")
+    keyed = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    # Stored, as the keys would differ from pass to pass otherwise.
+    keyed = stored(keyed, "keyed-documents", "zstd")
+    ranges = stored(repeated_ranges(keyed), "ranges")
+    rows = keyed.select("row", "doc_id", text_bytes().alias("text")).join(ranges, "row", "left").select("doc_id", "text", "ranges")
 
     def run(batches):
         for batch in batches:
@@ -210,7 +212,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
             yield [ids, *out]
 
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return map_batches(rows.join(ranges, "doc_id", "left"), columns, run)
+    return map_batches(rows, columns, run)
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -269,6 +269,15 @@ def test_repeated_passages(documents, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_of_repeated_and_missing_ids(spark):
+    passage, other = "".join(rng.choices("abcdefgh ", k=500)), "".join(rng.choices("ijklmnop ", k=900))
+    rows = [(1, passage + "1"), (1, other), (None, "2" + passage), (None, "short")]
+    found = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed, bytes(r.kept).decode()) for r in found) == sorted(
+        [(1, 501, 500, "1"), (1, 900, 0, other), (0, 501, 500, "2"), (0, 5, 0, "short")]
+    )
+
+
 def test_decontamination(documents, nothing, spark, monkeypatch):
     owners = defaultdict(set)
     for item, text in ITEMS:
