@@ -5,8 +5,8 @@ piece, best score first and leftmost first among equals; pairs are merged in tha
 order until none is left. Characters that are no piece become byte pieces. Since no
 piece holds a space after another character, or a line break, each stretch between
 them is encoded once and remembered; new stretches of a batch, and one whole text of
-each batch, are compared with the sentencepiece library, whose result is taken where
-they differ (``n_corrected`` counts those).
+each batch, are compared with the sentencepiece library; ``n_corrected`` counts those
+that differ, so it is 0 unless the agenda is wrong. The ids are always the agenda's.
 
 A null or empty text has only the begin and end ids and decodes to an empty text.
 """
@@ -168,19 +168,19 @@ class PieceCodec:
         return result
 
     def learn(self) -> int:
-        """Encodes the stretches asked for since the last call; returns how many the library corrected."""
+        """Encodes the stretches asked for since the last call; returns how many differ from the library's."""
         fresh = self.known.fresh()
         plain = [as_stretch(key) for key in fresh]
         short = [k for k, s in enumerate(plain) if len(s) <= SHORT and self.simple.issuperset(s)]
         own = dict(zip(short, self.merge_together([plain[k] for k in short])))
         # A line break before each keeps the library from adding a space to it; its first ids are cut off again.
         mark = len(self.library.encode("\n"))
-        corrected = 0
+        differing = 0
         for k, ids in enumerate(self.library.encode(["\n" + s for s in plain], num_threads=1)):
-            right = packed(ids[mark:])
-            self.known.values.append(right)
-            corrected += right != (own[k] if k in own else packed(self.merge(plain[k])))
-        return corrected
+            made = own[k] if k in own else packed(self.merge(plain[k]))
+            self.known.values.append(made)
+            differing += made != packed(ids[mark:])
+        return differing
 
     def cut(self, text: str) -> list[str]:
         """Stretches of a text: words that follow a single space come bare, all others with their spaces marked."""
@@ -191,17 +191,15 @@ class PieceCodec:
         return ["\0" + s for s in self.stretch.findall(SPACE + text.replace(" ", SPACE))] if text else []
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], int]:
-        """Ids of each text, with begin and end, as little-endian 32-bit integers; and the number corrected."""
+        """Ids of each text, with begin and end, as little-endian 32-bit integers; and how many differ from the library's."""
         self.known.make_room()
         places = [list(map(self.known.__getitem__, self.cut(text))) for text in texts]
-        corrected = self.learn()
+        differing = self.learn()
         begin, end, recall = packed([self.begin]), packed([self.end]), self.known.values.__getitem__
         made = [b"".join((begin, *map(recall, own), end)) for own in places]
         if texts:
-            checked = packed([self.begin, *self.library.encode(texts[0]), self.end])
-            corrected += checked != made[0]
-            made[0] = checked
-        return made, corrected
+            differing += made[0] != packed([self.begin, *self.library.encode(texts[0]), self.end])
+        return made, differing
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids: pieces joined, without the space that encoding put first."""
@@ -251,10 +249,10 @@ def encode_documents(documents: DataFrame, model_file: str, keep: tuple[str, ...
             for part in range(0, batch.num_rows, 1000):
                 piece = batch.slice(part, 1000)
                 texts = [t.decode("utf-8", "replace") for t in piece.columns[-1].to_pylist()]
-                made, corrected = own.encode(texts)
+                made, differing = own.encode(texts)
                 values = (
                     [len(ids) // 4 for ids in made], made, [own.decode(np.frombuffer(ids, "<u4")) for ids in made],
-                    [corrected, *[0] * (len(made) - 1)],
+                    [differing, *[0] * (len(made) - 1)],
                 )
                 columns = [pa.array(v, t) for v, t in zip(values, types)]
                 yield pa.RecordBatch.from_arrays(piece.columns[:-1] + columns, names=schema.names)

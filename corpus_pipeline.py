@@ -8,6 +8,7 @@ columns of ``documents``; the last adds the token ids. Rows may hold nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow.llm.decontamination import without_items
 from basketflow.llm.graded_quality import good_documents
@@ -38,9 +39,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the ids of the texts, checked by decoding."""
+    """Adds the ids of the texts; fails if any differ from those of the sentencepiece library."""
     encoded = encode_documents(docs, tokenizer_file("piece_bpe_32k.model"), tuple(docs.columns))
-    return encoded.drop("decoded", "n_corrected")
+    wrong = F.raise_error(F.lit("Ids differ from those of the sentencepiece library"))
+    checked = encoded.withColumn("ids", F.when(F.col("n_corrected") == 0, F.col("ids")).otherwise(wrong))
+    return checked.drop("decoded", "n_corrected")
 
 
 STAGES = [

@@ -335,3 +335,21 @@ def test_pieces_equal_the_library(documents, nothing):
         ids = [1, *library.encode(text or ""), 2]
         assert found[i] == (len(ids), np.array(ids, "<u4").tobytes(), library.decode(ids), 0)
     assert pieces.encode_documents(nothing, file).count() == 0
+
+
+def test_ids_are_the_agendas():
+    codec = pieces.PieceCodec(pieces.tokenizer_file("piece_bpe_32k.model"))
+    library = codec.library
+    right = pieces.packed([1, *library.encode("some text"), 2])
+
+    class Differing:
+        def encode(self, texts, **options):
+            found = library.encode(texts, **options)
+            return found + [5] if isinstance(texts, str) else [ids + [5] for ids in found]
+
+    assert codec.encode(["some text"]) == ([right], 0)
+    codec.known.clear()
+    codec.known.values.clear()
+    codec.library = Differing()
+    made, differing = codec.encode(["some text"])
+    assert made == [right] and differing == 3
