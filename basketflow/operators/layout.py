@@ -17,19 +17,29 @@ from pyspark.sql import functions as F
 DEFAULT_BITS = 16
 
 
-def z_value(df: DataFrame, columns: Sequence[str], bits: int = DEFAULT_BITS) -> Column:
-    """Bit-interleaved z-order value of ``columns``, each scaled to ``bits`` bits by its min and max.
+def z_value(
+    df: DataFrame,
+    columns: Sequence[str],
+    bits: int = DEFAULT_BITS,
+    bounds: dict[str, tuple[int, int]] | None = None,
+) -> Column:
+    """Bit-interleaved z-order value of ``columns``, each scaled to ``bits`` bits by its bounds.
 
-    NULLs sort first. Computing the bounds is one small aggregation.
+    NULLs sort first. ``bounds`` holds the least and greatest value of each
+    column, as far as they are known; finding the others evaluates ``df`` once.
     """
     k = len(columns)
     if k * bits > 62:
         raise ValueError("too many bits for a 64-bit z-order value")
-    bounds = df.agg(*[x for c in columns for x in (F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"))]).first()
+    known = dict(bounds or {})
+    unknown = [c for c in columns if c not in known]
+    if unknown:
+        found = df.agg(*[f(c) for c in unknown for f in (F.min, F.max)]).first()
+        known.update({c: (found[2 * i], found[2 * i + 1]) for i, c in enumerate(unknown)})
     top = (1 << bits) - 1
     scaled = []
     for c in columns:
-        lo, hi = bounds[f"lo_{c}"], bounds[f"hi_{c}"]
+        lo, hi = known[c]
         if lo is None:
             scaled.append(F.lit(0).cast("long"))
             continue
@@ -44,8 +54,13 @@ def z_value(df: DataFrame, columns: Sequence[str], bits: int = DEFAULT_BITS) ->
     return z
 
 
-def z_ordered(df: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+def z_ordered(
+    df: DataFrame,
+    columns: Sequence[str],
+    partitions: int | None = None,
+    bounds: dict[str, tuple[int, int]] | None = None,
+) -> DataFrame:
     """``df`` range-partitioned and sorted by the z-order value of ``columns`` (same columns out)."""
-    keyed = df.withColumn("_z", z_value(df, columns))
+    keyed = df.withColumn("_z", z_value(df, columns, bounds=bounds))
     spread = keyed.repartitionByRange(partitions, "_z") if partitions else keyed.repartitionByRange("_z")
     return spread.sortWithinPartitions("_z").drop("_z")

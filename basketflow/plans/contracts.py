@@ -6,9 +6,9 @@ single scan) and returns violation counts; nothing here stops a write.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators.relational import scalar, stack
@@ -105,6 +105,29 @@ def length_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return stack(parts)
 
 
+def observed_checks(table: str, columns: Sequence[str]) -> dict[str, Column]:
+    """NULL and length counters of a table's columns, to be observed while it is written."""
+    nulls = {f"null {c}": F.count_if(F.col(c).isNull()) for c in specs.REQUIRED.get(table, [])}
+    widths = {c: specs.width_of(table, c) for c in columns}
+    return nulls | {f"long {c}": F.count_if(F.length(c) > w) for c, w in widths.items() if w is not None}
+
+
+def observed_counts(spark: SparkSession, figures: dict[str, dict[str, int]]) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`not_null_counts` and :func:`length_counts` from observed counters by table."""
+    nulls, long = [], []
+    for table, counters in figures.items():
+        for counter, count in counters.items():
+            kind, _, column = counter.partition(" ")
+            if kind == "null":
+                nulls.append((table, column, count))
+            elif kind == "long":
+                long.append((table, column, specs.width_of(table, column), count))
+    return (
+        spark.createDataFrame(nulls, "table_name string, column_name string, null_rows long"),
+        spark.createDataFrame(long, "table_name string, column_name string, max_length int, too_long_rows long"),
+    )
+
+
 def checked_tables(silver, star, snapshot: DataFrame | None = None) -> dict[str, DataFrame]:
     """The typed, star and snapshot tables under their physical names."""
     tables = {name: silver[feed] for feed, name in specs.SILVER_NAMES.items()}

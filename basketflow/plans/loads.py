@@ -1,9 +1,13 @@
 """Layer loads and the whole-warehouse refresh.
 
-Every load replaces its tables (overwrite), so a rerun on unchanged input
-leaves identical tables and a run stopped at any point and started again ends
-with the same tables as an uninterrupted run. Each layer is read back from
-storage before the next one builds on it, which also cuts lineage.
+Every load replaces its tables, and each layer is read back from storage
+before the next one builds on it, which also cuts lineage. Row counts and the
+NULL and length checks are observed while a table is written, so they cost no
+pass of their own.
+
+The refresh builds a new release of the warehouse beside the published one
+(see :mod:`basketflow.sources.releases`): a run stopped at any point goes on
+there when started again, and readers never see half of a release.
 """
 
 from __future__ import annotations
@@ -12,22 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.measures import sum_or_zero
+from basketflow.operators.layout import z_ordered
 from basketflow.operators.relational import scalar, stack
 from basketflow.plans import specs
 from basketflow.plans.contracts import (
     checked_tables,
     foreign_key_counts,
-    length_counts,
-    not_null_counts,
+    observed_checks,
+    observed_counts,
     unique_key_counts,
 )
 from basketflow.plans.gold import GOLD_TABLES, Star, StoredStar
-from basketflow.plans.quality import row_counts, sanity_checks
+from basketflow.plans.quality import sanity_checks
 from basketflow.plans.silver import SILVER_TABLES, Silver, StoredSilver
 from basketflow.sources.csv import read_feed_csv
 from basketflow.sources.feeds import FEEDS, FrameFeeds, Feeds, raw_table_name
+from basketflow.sources.files import fingerprint
+from basketflow.sources.releases import Release, Releases
 from basketflow.sources.warehouse import Warehouse
 
+DIMENSIONS = ["dim_date", "dim_customer", "dim_seller", "dim_product"]
+
 # Fact layouts: each fact is clustered for lookups on these columns.
 FACT_CLUSTERS = {
     "fact_orders": ["customer_key", "purchase_date_key"],
@@ -35,17 +44,21 @@ FACT_CLUSTERS = {
 }
 
 
+def _row_counts(warehouse: Warehouse, layer: str, names: dict[str, str]) -> DataFrame:
+    """``table_name, row_count`` of saved tables (stored name to reported name)."""
+    rows = [(shown, warehouse.figures[layer, name]["rows"]) for name, shown in names.items()]
+    return warehouse.spark.createDataFrame(rows, "table_name string, row_count long")
+
+
 def load_bronze(spark: SparkSession, csv_files: dict[str, str], warehouse: Warehouse) -> DataFrame:
     """Load each raw feed's CSV (``feed -> path``) as all-text and replace its raw table.
 
-    Returns ``table_name, row_count`` per raw table, counted on the stored
-    tables. A malformed row fails the load.
+    Returns ``table_name, row_count`` per raw table, counted as it is stored.
+    A malformed row fails the load.
     """
-    stored = {}
     for feed in FEEDS:
-        raw = read_feed_csv(spark, csv_files[feed], feed)
-        stored[raw_table_name(feed)] = warehouse.write(raw, "bronze", raw_table_name(feed))
-    return row_counts(stored)
+        warehouse.save("bronze", raw_table_name(feed), lambda: read_feed_csv(spark, csv_files[feed], feed))
+    return _row_counts(warehouse, "bronze", {raw_table_name(feed): raw_table_name(feed) for feed in FEEDS})
 
 
 def stored_feeds(warehouse: Warehouse) -> Feeds:
@@ -56,50 +69,72 @@ def stored_feeds(warehouse: Warehouse) -> Feeds:
 def load_silver(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
     """Type all nine feeds, replace the typed tables and return their row counts."""
     silver = Silver(feeds)
-    stored = {}
     for name in SILVER_TABLES:
-        stored[specs.SILVER_NAMES[name]] = warehouse.write(silver[name], "silver", name)
-    return row_counts(stored)
+        checks = observed_checks(specs.SILVER_NAMES[name], silver[name].columns)
+        warehouse.save("silver", name, lambda: silver[name], checks)
+    return _row_counts(warehouse, "silver", {name: specs.SILVER_NAMES[name] for name in SILVER_TABLES})
 
 
-def load_gold(silver: Silver, warehouse: Warehouse) -> DataFrame:
-    """Build and replace the star schema, record its contract checks and return row counts.
+def key_bounds(star: Star) -> dict[str, tuple[int, int]]:
+    """Least and greatest value of the facts' cluster columns, read off the dimensions.
+
+    Dimension keys are consecutive, and the calendar ends with the last purchase.
+    """
+    days = star.dim_date.agg(F.min("date_key"), F.max("date_key")).first()
+    counts = {key: star[dim].count() for key, dim in (("customer_key", "dim_customer"), ("product_key", "dim_product"))}
+    return {"purchase_date_key": tuple(days), **{key: (1, n) for key, n in counts.items()}}
+
+
+def load_star(silver: Silver, warehouse: Warehouse) -> Star:
+    """Build and replace the star schema; returns it as stored.
 
     Dimensions are written first and the facts are built from the stored
     dimensions, so every key is resolved against exactly what was written.
     Facts are clustered for lookups by customer, purchase date and product.
+    """
+    stored = StoredStar(warehouse)
+    dimensions = Star(silver)
+    for name in DIMENSIONS:
+        checks = observed_checks(name, [c.split()[0] for c in specs.SCHEMAS["gold"][name].split(", ")])
+        warehouse.save("gold", name, lambda: dimensions[name], checks)
+    facts = Star(silver, tables={name: stored[name] for name in DIMENSIONS})
+    bounds = key_bounds(stored)
+    for name in ["fact_orders", "fact_order_items", "fact_payments"]:
+        def build() -> DataFrame:
+            return z_ordered(facts[name], FACT_CLUSTERS[name], bounds=bounds) if name in FACT_CLUSTERS else facts[name]
+
+        warehouse.save("gold", name, build, observed_checks(name, facts[name].columns))
+    return stored
+
+
+def load_gold(silver: Silver, warehouse: Warehouse) -> DataFrame:
+    """Build and replace the star schema, record its contract checks and return row counts.
+
     Contract violations are written to the ``checks`` layer and do not stop
     the load.
     """
-    star = Star(silver)
-    for name in ["dim_date", "dim_customer", "dim_seller", "dim_product"]:
-        warehouse.write(star[name], "gold", name)
-    stored_dims = StoredStar(warehouse)
-    dims = ["dim_date", "dim_customer", "dim_seller", "dim_product"]
-    facts = Star(silver, tables={name: stored_dims[name] for name in dims})
-    for name in ["fact_orders", "fact_order_items", "fact_payments"]:
-        if name in FACT_CLUSTERS:
-            warehouse.write_clustered(facts[name], "gold", name, FACT_CLUSTERS[name])
-        else:
-            warehouse.write(facts[name], "gold", name)
-    gold = StoredStar(warehouse)
-    write_contract_checks(silver, gold, None, warehouse)
-    return row_counts({name: gold[name] for name in GOLD_TABLES})
+    star = load_star(silver, warehouse)
+    save_contract_checks({name: star[name] for name in GOLD_TABLES}, warehouse)
+    return _row_counts(warehouse, "gold", {name: name for name in GOLD_TABLES})
 
 
-def write_contract_checks(silver: Silver, star: Star, snapshot: DataFrame | None, warehouse: Warehouse) -> None:
-    tables = checked_tables(silver, star, snapshot)
-    warehouse.write(not_null_counts(tables), "checks", "contract_not_null")
-    warehouse.write(unique_key_counts(tables), "checks", "contract_unique")
-    warehouse.write(foreign_key_counts(tables), "checks", "contract_foreign_key")
-    warehouse.write(length_counts(tables), "checks", "contract_length")
+def save_contract_checks(tables: dict[str, DataFrame], warehouse: Warehouse) -> None:
+    """Check keys and references of stored ``tables``; NULLs and lengths were counted when they were saved."""
+    stored_as = {specs.SILVER_NAMES.get(name, name): (layer, name) for layer, name in warehouse.figures}
+    figures = {table: warehouse.figures[stored_as[table]] for table in tables}
+    nulls, lengths = observed_counts(warehouse.spark, figures)
+    warehouse.save("checks", "contract_not_null", lambda: nulls)
+    warehouse.save("checks", "contract_length", lambda: lengths)
+    warehouse.save("checks", "contract_unique", lambda: unique_key_counts(tables))
+    warehouse.save("checks", "contract_foreign_key", lambda: foreign_key_counts(tables))
 
 
 def write_clustered_facts(star: Star, warehouse: Warehouse) -> DataFrame:
     """Write the order and item facts clustered for lookups; ``table_name, row_count, cluster_columns``."""
     parts = []
+    bounds = key_bounds(star)
     for name, columns in FACT_CLUSTERS.items():
-        stored = warehouse.write_clustered(star[name], "gold", name, columns)
+        stored = warehouse.write_clustered(star[name], "gold", name, columns, bounds=bounds)
         parts.append(
             stored.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count", F.lit(",".join(columns)).alias("cluster_columns")
@@ -179,40 +214,59 @@ def date_keys_outside_calendar(star: Star) -> DataFrame:
     return stack(parts)
 
 
-def refresh_warehouse(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
-    """Typed layer, checks, star schema, segmentation and reports, each read from the layer before.
-
-    Returns the segment distribution of the snapshot just written. Every
-    table is replaced, never appended, so reruns and restarts converge to the
-    same tables.
-    """
+def build_release(feeds: Feeds, release: Warehouse) -> None:
+    """Typed layer, checks, star schema, segmentation and reports, each read from the layer before."""
     from basketflow.plans import reports
     from basketflow.plans.rfm import segment_distribution, segment_of, snapshot_from_star
 
-    load_silver(feeds, warehouse)
-    silver = StoredSilver(warehouse)
-    warehouse.write(sanity_checks(silver), "checks", "silver_sanity_checks")
-    load_gold(silver, warehouse)
-    gold = StoredStar(warehouse)
-    snapshot = warehouse.write(snapshot_from_star(gold), "gold", specs.SNAPSHOT_TABLE, partition_by=["snapshot_date"])
-    write_contract_checks(silver, gold, snapshot, warehouse)
+    load_silver(feeds, release)
+    silver = StoredSilver(release)
+    release.save("checks", "silver_sanity_checks", lambda: sanity_checks(silver))
+    gold = load_star(silver, release)
+    snapshot = release.save(
+        "gold", specs.SNAPSHOT_TABLE, lambda: snapshot_from_star(gold),
+        observed_checks(specs.SNAPSHOT_TABLE, ["segment_name"]), partition_by=["snapshot_date"],
+    )
+    save_contract_checks(checked_tables(silver, gold, snapshot), release)
     segments = segment_of(snapshot)
     report_tables = {
-        "overview_kpis": reports.overview_kpis(gold),
-        "kpis_by_month": reports.kpis_by_month(gold),
-        "kpis_by_customer_state": reports.kpis_by_customer_state(gold),
-        "revenue_by_segment": reports.revenue_by_segment(gold, segments),
-        "segment_summary": reports.segment_summary(gold, snapshot, segments),
-        "category_segment_matrix": reports.category_segment_matrix(gold, segments),
-        "at_risk_targets": reports.at_risk_targets(snapshot, gold.dim_customer),
-        "item_revenue_by_category": reports.item_revenue_by_category(gold),
-        "segment_distribution": segment_distribution(snapshot),
+        "overview_kpis": lambda: reports.overview_kpis(gold),
+        "kpis_by_month": lambda: reports.kpis_by_month(gold),
+        "kpis_by_customer_state": lambda: reports.kpis_by_customer_state(gold),
+        "revenue_by_segment": lambda: reports.revenue_by_segment(gold, segments),
+        "segment_summary": lambda: reports.segment_summary(gold, snapshot, segments),
+        "category_segment_matrix": lambda: reports.category_segment_matrix(gold, segments),
+        "at_risk_targets": lambda: reports.at_risk_targets(snapshot, gold.dim_customer),
+        "item_revenue_by_category": lambda: reports.item_revenue_by_category(gold),
+        "segment_distribution": lambda: segment_distribution(snapshot),
     }
-    for name, df in report_tables.items():
-        warehouse.write(df, "reports", name)
-    return warehouse.read("reports", "segment_distribution").orderBy(
-        F.col("customers").desc(), F.col("segment_name").asc()
-    )
+    for name, build in report_tables.items():
+        release.save("reports", name, build)
+
+
+def refresh_warehouse(feeds: Feeds, releases: Releases, inputs: str, anew: bool = False) -> Release:
+    """Build a release from raw feeds and publish it.
+
+    ``inputs`` identifies the feeds' state (see :func:`basketflow.sources.files.fingerprint`).
+    A run after a stop goes on with the release it had begun, and a run on
+    unchanged input finds everything done, unless ``anew`` asks for a new release.
+    """
+    release = releases.open(inputs, anew)
+    build_release(feeds, release)
+    releases.publish(release)
+    return release
+
+
+def warehouse_from_csv(spark: SparkSession, csv_files: dict[str, str], releases: Releases, anew: bool = False) -> Release:
+    """From the nine CSV feeds (``feed -> path``) to segments and reports in one run, then publish.
+
+    Rows of a file may end in LF or CRLF. Stops and reruns are as in :func:`refresh_warehouse`.
+    """
+    release = releases.open(fingerprint(spark, csv_files.values()), anew)
+    load_bronze(spark, csv_files, release)
+    build_release(stored_feeds(release), release)
+    releases.publish(release)
+    return release
 
 
 # Jobs over a folder of raw feeds.
@@ -263,4 +317,6 @@ def warehouse_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole warehouse from raw feeds to reports; returns the segment distribution."""
     from basketflow.sources.feeds import read_feeds
 
-    return refresh_warehouse(read_feeds(spark, folder), _warehouse(spark))
+    inputs = fingerprint(spark, [f"{folder.rstrip('/')}/{raw_table_name(feed)}.parquet" for feed in FEEDS])
+    release = refresh_warehouse(read_feeds(spark, folder), Releases(spark, _warehouse(spark).root), inputs)
+    return release.read("reports", "segment_distribution").orderBy(F.desc("customers"), "segment_name")

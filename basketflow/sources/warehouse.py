@@ -9,9 +9,12 @@ duplicate rows. The root must be shared storage on a cluster.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from basketflow.sources import files
 
 # Session setting naming the warehouse root; unset means "<checkpoint dir>/warehouse".
 WAREHOUSE_CONF = "spark.basketflow.warehouse.dir"
@@ -51,6 +54,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # What was observed while tables were saved: rows and further figures, by layer and name.
+        self.figures: dict[tuple[str, str], dict[str, int]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -59,10 +64,7 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        return files.exists(self.spark, self.path(layer, name))
 
     def create_layer(self, layer: str, schemas: dict[str, str], replace: bool = False) -> None:
         """Lay down a layer's tables as empty Parquet tables with declared schemas.
@@ -93,8 +95,32 @@ class Warehouse:
         if replace_partitions_only:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(layer, name))
+        if partition_by and not any("=" in n for n in files.names(self.spark, self.path(layer, name))):
+            # Without rows there are no partitions, so a file without rows keeps the columns.
+            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def save(
+        self,
+        layer: str,
+        name: str,
+        build: Callable[[], DataFrame],
+        observed: dict[str, Column] | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace a table with what ``build`` returns and return the table read back.
+
+        The number of ``rows`` and the ``observed`` aggregates are taken from
+        the rows as they are written, without a pass of their own, and kept
+        in ``figures``.
+        """
+        observation = Observation()
+        counts = {"rows": F.count(F.lit(1)), **(observed or {})}
+        watched = build().observe(observation, *[c.alias(k) for k, c in counts.items()])
+        stored = self.write(watched, layer, name, partition_by)
+        self.figures[layer, name] = {k: observation.get.get(k) or 0 for k in counts}
+        return stored
+
     def write_clustered(
         self,
         df: DataFrame,
@@ -102,6 +128,7 @@ class Warehouse:
         name: str,
         cluster_by: Sequence[str],
         partitions: int | None = None,
+        bounds: dict[str, tuple[int, int]] | None = None,
     ) -> DataFrame:
         """Replace a table laid out for lookups on each of ``cluster_by``.
 
@@ -111,4 +138,4 @@ class Warehouse:
         """
         from basketflow.operators.layout import z_ordered
 
-        return self.write(z_ordered(df, list(cluster_by), partitions), layer, name)
+        return self.write(z_ordered(df, list(cluster_by), partitions, bounds), layer, name)
