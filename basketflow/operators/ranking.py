@@ -7,8 +7,8 @@ with a reliable checkpoint: range bounds are sampled, and the materialized
 copy fixes them so the counts and the numbering see the same partitions.
 Per-partition row counts (one number per partition) become offsets, and a
 row's global number is its partition's offset plus its position inside the
-partition. From the global number and the total, the NTILE bucket follows
-arithmetically.
+partition. Tiles need no numbers: :func:`with_ntiles` finds the rows at which
+tiles end by counting, and sorts nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ from basketflow.sources.warehouse import checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
 
+# Parts that one counting pass divides a range of values into.
+CELLS = 2048
+
 
 def _materialized_in_order(df: DataFrame, order_by: Sequence[Column], partitions: int | None) -> DataFrame:
     checkpoint_dir(df.sparkSession)
@@ -82,16 +85,72 @@ def ntile_of(row_number: Column, total: Column | int, buckets: int) -> Column:
     )
 
 
-def with_ntile(
-    df: DataFrame,
-    buckets: int,
-    order_by: Sequence[Column],
-    name: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``name`` = NTILE(buckets) over the whole DataFrame in ``order_by`` order."""
-    numbered, total = _numbered(df, order_by, f"_{name}_rn", partitions)
-    return numbered.withColumn(name, ntile_of(F.col(f"_{name}_rn"), total, buckets)).drop(f"_{name}_rn")
+def _values_at(df: DataFrame, wanted: Sequence[tuple[str, Column, int, int, int]]) -> list[int]:
+    """For each ``(column, condition, least, greatest, rank)``: the value of that rank among the matching rows.
+
+    A pass counts the rows in up to ``CELLS`` equal parts of each range and
+    keeps the part that holds the rank, until it is a single value.
+    """
+    ranges = [(least, greatest, rank) for _, _, least, greatest, rank in wanted]
+    while True:
+        cells = []
+        for i, ((column, condition, *_), (low, high, _)) in enumerate(zip(wanted, ranges)):
+            if low < high:
+                cell = F.expr(f"({column} - {low}) div {(high - low) // CELLS + 1}").alias("cell")
+                cells.append(F.when(condition & F.col(column).between(low, high), F.struct(F.lit(i).alias("i"), cell)))
+        if not cells:
+            return [low for low, _, _ in ranges]
+        counted = df.select(F.explode(F.array_compact(F.array(*cells))).alias("c")).groupBy("c.i", "c.cell").count()
+        done = set()
+        for i, cell, count in sorted(map(tuple, counted.collect())):
+            low, high, rank = ranges[i]
+            if i in done:
+                continue
+            if rank > count:
+                ranges[i] = low, high, rank - count
+                continue
+            width = (high - low) // CELLS + 1
+            ranges[i] = low + cell * width, min(low + (cell + 1) * width - 1, high), rank
+            done.add(i)
+
+
+def with_ntiles(df: DataFrame, buckets: int, measures: dict[str, Column], key: str) -> DataFrame:
+    """Add one NTILE(buckets) column per measure, ordered by the measure and then by ``key``.
+
+    Measures are whole numbers, ascending with NULL last; ``key`` is a whole
+    number too, unique and never NULL. No row is sorted or moved: the last row
+    of each tile is found by counting (see :func:`_values_at`), and a row's
+    tile follows from comparing it with those few rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    codes = {name: f"_code_{i}" for i, name in enumerate(measures)}
+    rows = df.withColumns({codes[name]: m.cast("long") for name, m in measures.items()}).checkpoint(eager=True)
+    seen = rows.agg(F.count(F.lit(1)), *[f(c) for c in [key, *codes.values()] for f in (F.min, F.max)]).first()
+    total, (first_key, last_key), bounds = seen[0], seen[1:3], {}
+    for i, code in enumerate(codes.values()):
+        low, high = seen[3 + 2 * i], seen[4 + 2 * i]
+        bounds[code] = (0, 1) if low is None else (low, high + 1)  # the upper end stands for NULL
+    rows = rows.withColumns({code: F.coalesce(code, F.lit(high)) for code, (_, high) in bounds.items()})
+    # Rank of the last row of each tile but the last; earlier tiles take the rows left over.
+    ends = [total // buckets * j + min(j, total % buckets) for j in range(1, buckets)] if total else []
+    ends = sorted({e for e in ends if 0 < e < total})
+    limits = [(code, end) for code in codes.values() for end in ends]
+    values = _values_at(rows, [(code, F.lit(True), *bounds[code], end) for code, end in limits])
+    before = [F.count_if(F.col(code) < value) for (code, _), value in zip(limits, values)]
+    smaller = rows.agg(*before).first() if before else []
+    keys = _values_at(
+        rows,
+        [
+            (key, F.col(code) == value, first_key, last_key, end - count)
+            for (code, end), value, count in zip(limits, values, smaller)
+        ],
+    )
+    tiles = {name: F.lit(1) for name in measures}
+    names = {code: name for name, code in codes.items()}
+    for (code, _), value, last in zip(limits, values, keys):
+        after = (F.col(code) > value) | ((F.col(code) == value) & (F.col(key) > last))
+        tiles[names[code]] = tiles[names[code]] + after.cast("int")
+    return rows.withColumns(tiles).drop(*codes.values())
 
 
 def with_surrogate_key(df: DataFrame, business_key: str, name: str, partitions: int | None = None) -> DataFrame:

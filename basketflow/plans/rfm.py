@@ -5,7 +5,7 @@ date, the number of orders and the sum of their payments. Each measure is cut
 into exact quintiles over all scored customers (NTILE semantics: earlier
 quintiles take one extra row when the count does not divide), with ties
 broken by the customer id ascending. The quintiles are computed with
-:func:`basketflow.operators.ranking.with_ntile`, never in one partition.
+:func:`basketflow.operators.ranking.with_ntiles`, never in one partition.
 
 Two score orders exist. ``"reference"`` keeps the established convention:
 the most recent, most frequent and highest-spending customers land in
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import date_from_key
 from basketflow.functions.measures import first_matching_label, safe_ratio
-from basketflow.operators.ranking import with_ntile, with_ntile_within
+from basketflow.operators.ranking import with_global_row_number, with_ntile_within, with_ntiles
 from basketflow.operators.relational import lookup, scalar
 from basketflow.plans.gold import Star, star_from_folder
 
@@ -121,10 +121,17 @@ def rfm_scores(metrics: DataFrame, customer: str = "customer_key", score_order:
     """Adds ``r_score``, ``f_score`` and ``m_score`` (exact quintiles, ties by ``customer``)."""
     if score_order not in SCORE_ORDERS:
         raise ValueError(f"score_order must be one of {SCORE_ORDERS}")
-    tie = F.col(customer).asc()
-    scored = with_ntile(metrics, 5, [F.col("recency_days").asc(), tie], "r_tile")
-    scored = with_ntile(scored, 5, [F.col("frequency_orders").desc(), tie], "f_tile")
-    scored = with_ntile(scored, 5, [F.col("monetary_value").desc_nulls_last(), tie], "m_tile")
+    # The largest frequencies and amounts come first; amounts count in cents.
+    measures = {
+        "r_tile": F.col("recency_days"),
+        "f_tile": -F.col("frequency_orders"),
+        "m_tile": -F.col("monetary_value") * 100,
+    }
+    if dict(metrics.dtypes)[customer] == "string":  # ties go by place in id order
+        placed = with_global_row_number(metrics, [F.col(customer).asc()], "_place")
+        scored = with_ntiles(placed, 5, measures, "_place").drop("_place")
+    else:
+        scored = with_ntiles(metrics, 5, measures, customer)
 
     def score(tile: str) -> Column:
         value = F.col(tile) if score_order == "reference" else 6 - F.col(tile)

@@ -7,7 +7,7 @@ from basketflow.operators.dedupe import dedupe, dedupe_losers
 from basketflow.operators.ranking import (
     ntile_of,
     with_global_row_number,
-    with_ntile,
+    with_ntiles,
     with_row_number_within,
     with_surrogate_key,
 )
@@ -28,12 +28,23 @@ def test_global_row_number_matches_builtin(spark):
 
 
 def test_ntile_matches_builtin_for_odd_sizes(spark):
+    measures = {"f": F.col("freq"), "m": -F.col("money") * 10, "none": F.lit(None)}
     for n in [1, 3, 5, 7, 12, 23, 1001]:
         df = tied_rows(spark, n)
-        order = [F.col("freq").asc(), F.col("id").asc()]
-        ours = with_ntile(df, 5, order, "tile", partitions=4).select("id", "tile")
-        builtin = df.select("id", F.ntile(5).over(Window.orderBy(*order)).alias("tile"))
-        assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, builtin.collect())), n
+        ours = with_ntiles(df, 5, measures, "id").select("id", *measures)
+        tiles = [F.ntile(5).over(Window.orderBy(m.asc_nulls_last(), "id")).alias(c) for c, m in measures.items()]
+        assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, df.select("id", *tiles).collect())), n
+    assert with_ntiles(df.where("id < 0"), 5, measures, "id").count() == 0
+
+
+def test_ntiles_of_values_far_apart(spark):
+    # Ranges so wide that limits take several counting passes.
+    rng = random.Random(5)
+    rows = [(i * 10**9 + 7, rng.choice([rng.randrange(-(10**15), 10**15), 4, None])) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, v long").repartition(5)
+    ours = with_ntiles(df, 7, {"tile": F.col("v")}, "id").select("id", "tile")
+    builtin = df.select("id", F.ntile(7).over(Window.orderBy(F.col("v").asc_nulls_last(), "id")))
+    assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, builtin.collect()))
 
 
 def test_ntile_formula(spark):
@@ -43,9 +54,8 @@ def test_ntile_formula(spark):
 
 def test_result_independent_of_partitioning(spark):
     df = tied_rows(spark)
-    order = [F.col("freq").asc(), F.col("id").asc()]
-    a = with_ntile(df.repartition(3), 5, order, "t", partitions=2).select("id", "t").collect()
-    b = with_ntile(df.repartition(17), 5, order, "t", partitions=11).select("id", "t").collect()
+    a = with_ntiles(df.repartition(3), 5, {"t": F.col("freq")}, "id").select("id", "t").collect()
+    b = with_ntiles(df.repartition(17), 5, {"t": F.col("freq")}, "id").select("id", "t").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
