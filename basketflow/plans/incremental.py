@@ -1,14 +1,8 @@
-"""Incremental upserts of typed orders into a stored, bucketed table.
+"""Incremental upserts: stored tables that follow arriving batches.
 
-The stored table holds one typed row per order id plus the raw row it came
-from (column ``raw``), partitioned by a hash bucket of the order id. A merge
-types and deduplicates the new batch, reads only the buckets the batch
-touches (partition pruning), merges, materializes the result with a reliable
-checkpoint and replaces only those buckets (dynamic partition overwrite).
-Work per batch grows with the batch and the touched buckets, not with the
-whole table.
-
-Two merge policies exist:
+New rows are typed, deduplicated and appended to the stored table (see
+:mod:`basketflow.sources.keyed`), so the work of a merge follows the batch.
+Two merge policies exist for orders:
 
 * ``"replace"``: an order present in the batch takes the batch's surviving
   row entirely; other orders keep their stored row.
@@ -22,160 +16,65 @@ makes replays after a failure safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from basketflow.operators.dedupe import dedupe
-from basketflow.plans.silver import order_columns
-from basketflow.sources.feeds import FEEDS, feed_schema
-from basketflow.sources.warehouse import checkpoint_dir
+from basketflow.plans import specs
+from basketflow.plans.gold import StoredStar
+from basketflow.plans.silver import (
+    DEDUPED_FEEDS,
+    SILVER_BUILDERS,
+    SILVER_TABLES,
+    SURVIVOR_TYPERS,
+    StoredSilver,
+    order_columns,
+)
+from basketflow.sources.feeds import FEEDS, Feeds, feed_schema
+from basketflow.sources.keyed import KeyedTable
+from basketflow.sources.warehouse import Warehouse
 
-DEFAULT_BUCKETS = 64
 ORDER_KEY = "order_id"
 POLICIES = ("replace", "content")
 
 
-def _raw_content_order() -> list:
-    return [F.col(f"raw.{c}").asc_nulls_last() for c in FEEDS["orders"] if c != ORDER_KEY]
-
-
-def _stored_form(raw_survivors: DataFrame, buckets: int) -> DataFrame:
-    """Typed columns, the raw source row and the bucket of each (unique) order."""
-    raw = F.struct(*[F.col(c) for c in FEEDS["orders"]]).alias("raw")
-    bucket = F.pmod(F.xxhash64(F.col(ORDER_KEY)), F.lit(buckets)).cast("int").alias("bucket")
-    return raw_survivors.select(*order_columns(), raw, bucket)
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
-def _stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """Rows of the table at ``path``, None if there is no folder.
-
-    The schema is given, not inferred: a folder without data files, as an
-    interrupted first write or an empty first batch leaves it, is an empty table.
-    """
-    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else None
-
-
-def merge_orders(
-    spark: SparkSession,
-    table_path: str,
-    batch_raw: DataFrame,
-    policy: str = "replace",
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
+def merge_orders(spark: SparkSession, table_path: str, batch_raw: DataFrame, policy: str = "replace") -> None:
     """Upsert raw order rows into the stored typed orders table at ``table_path``."""
     if policy not in POLICIES:
         raise ValueError(f"policy must be one of {POLICIES}")
-    incoming = _stored_form(dedupe(batch_raw.select(*FEEDS["orders"]), [ORDER_KEY]), buckets)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    stored = _stored_rows(spark, table_path, incoming.schema)
-    if stored is None:
-        incoming.write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(table_path)
-        return
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = stored.filter(F.col("bucket").isin(touched))
-    if policy == "replace":
-        ids = incoming.select(F.col(ORDER_KEY).alias("_id"))
-        kept = existing.join(ids, existing[ORDER_KEY].eqNullSafe(ids["_id"]), "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = dedupe(existing.unionByName(incoming), [ORDER_KEY], _raw_content_order())
-    # The merged buckets are read from the table they replace: materialize first.
-    checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").options(**writer_opts).partitionBy("bucket").parquet(
-        table_path
-    )
+    survivors = dedupe(batch_raw.select(*FEEDS["orders"]), [ORDER_KEY])
+    # The raw row stays beside the typed one, because the content policy compares raw columns.
+    rows = survivors.select(*order_columns(), F.struct(*FEEDS["orders"]).alias("raw"))
+    order = [f"raw.{c}" for c in FEEDS["orders"] if c != ORDER_KEY] if policy == "content" else []
+    KeyedTable(spark, table_path, [ORDER_KEY], order).merge(rows)
 
 
 def read_typed_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The stored typed orders (typed columns only); none if only empty batches have arrived."""
-    schema = _stored_form(spark.createDataFrame([], feed_schema("orders")), DEFAULT_BUCKETS).schema
-    return spark.read.schema(schema).parquet(table_path).drop("raw", "bucket")
+    """The stored typed orders (typed columns only)."""
+    return KeyedTable(spark, table_path).read().drop("raw")
 
 
 def replace_rows(
-    spark: SparkSession,
-    table_path: str,
-    updates: DataFrame,
-    keys: list[str],
-    keep=None,
-    buckets: int = 8,
+    spark: SparkSession, table_path: str, updates: DataFrame, keys: list[str], keep: Column | None = None
 ) -> None:
     """Replace the stored rows whose ``keys`` appear in ``updates`` (NULL-safe).
 
-    Rows of ``updates`` satisfying ``keep`` (default: all) become live rows;
-    the others are stored as tombstones (``_live`` false) that
-    :func:`read_table` hides, so a deleted key's bucket is still rewritten.
-    Idempotent, so a replayed batch leaves the same table.
+    Keys whose new row doesn't satisfy ``keep`` (default: all do) are gone
+    from :func:`read_table`.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int").alias("bucket")
-    live = F.coalesce(keep, F.lit(False)) if keep is not None else F.lit(True)
-    staged = updates.select("*", live.alias("_live"), bucket)
-    new_rows = staged
-    opts = {"partitionOverwriteMode": "dynamic"}
-    stored = _stored_rows(spark, table_path, staged.schema)
-    if stored is None:
-        new_rows.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
-        return
-    touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = stored.filter(F.col("bucket").isin(touched))
-    ids = staged.select(*[F.col(k).alias(f"_k_{i}") for i, k in enumerate(keys)])
-    cond = None
-    for i, k in enumerate(keys):
-        c = existing[k].eqNullSafe(ids[f"_k_{i}"])
-        cond = c if cond is None else cond & c
-    kept = existing.join(ids, cond, "left_anti")
-    merged = kept.unionByName(new_rows)
-    checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
+    live = F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))
+    KeyedTable(spark, table_path, keys).merge(updates.withColumn("_live", live))
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The live rows of a stored keyed table, without storage columns."""
-    stored = spark.read.parquet(table_path)
-    return stored.filter(F.col("_live")).drop("bucket", "_live")
-
-
-def merge_feed_survivors(
-    spark: SparkSession,
-    table_path: str,
-    feed: str,
-    key: str,
-    batch_raw: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Content-merge new raw rows of a deduplicated feed into its stored survivors.
+    """The rows of a table kept by :func:`replace_rows`."""
+    return KeyedTable(spark, table_path).read().filter("_live").drop("_live")
 
-    The stored table keeps the surviving raw row per key (bucketed by key);
-    only the buckets the batch touches are read and replaced.
-    """
-    columns = FEEDS[feed]
-    order = [F.col(c).asc_nulls_last() for c in columns if c != key]
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("bucket")
-    incoming = dedupe(batch_raw.select(*columns), [key], order).select(*columns, bucket)
-    opts = {"partitionOverwriteMode": "dynamic"}
-    stored = _stored_rows(spark, table_path, incoming.schema)
-    if stored is None:
-        incoming.write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
-        return
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    existing = stored.filter(F.col("bucket").isin(touched)).select(*columns, "bucket")
-    merged = dedupe(existing.unionByName(incoming), [key], order)
-    checkpoint_dir(spark)
-    merged.checkpoint(eager=True).write.mode("overwrite").options(**opts).partitionBy("bucket").parquet(table_path)
+
+def merge_feed_survivors(spark: SparkSession, table_path: str, feed: str, key: str, batch_raw: DataFrame) -> None:
+    """Merge new raw rows of a deduplicated feed into its stored survivors, whichever batch they came with."""
+    order = [c for c in FEEDS[feed] if c != key]
+    KeyedTable(spark, table_path, [key], order).merge(dedupe(batch_raw.select(*FEEDS[feed]), [key]))
 
 
 def append_batch(spark: SparkSession, table_path: str, batch_raw: DataFrame, batch_id: int) -> None:
@@ -186,38 +85,33 @@ def append_batch(spark: SparkSession, table_path: str, batch_raw: DataFrame, bat
     )
 
 
-def refresh_from_new_rows(warehouse, new_feeds, batch_id: int) -> DataFrame:
-    """Fold newly arrived raw rows into the typed layer, then rebuild the star and snapshot.
+def refresh_from_new_rows(warehouse: Warehouse, new_feeds: Feeds, batch_id: int) -> DataFrame:
+    """Fold newly arrived raw rows into the typed layer, then renew the star and the segmentation.
 
-    Deduplicated feeds merge their new rows into the stored survivors (only
-    touched key buckets are rewritten); items, payments and geolocation
-    store the new rows as their own batch. The typed tables are views over
-    that state and equal a full rebuild over all rows received. The star
-    schema and the snapshot are rebuilt from it, because consecutive keys in
-    id order and quintiles over all customers are whole-table results.
+    Deduplicated feeds append their new rows to the stored survivors; items,
+    payments and geolocation store them as a batch of their own. The typed
+    tables equal a full rebuild over all rows received. The star schema and
+    the snapshot are rebuilt from them, because consecutive keys in id order
+    and quintiles over all customers are whole-table results.
     Returns ``table_name, row_count`` of the refreshed typed and star tables.
     """
-    from basketflow.plans.gold import GOLD_TABLES, StoredStar
     from basketflow.plans.loads import load_gold
-    from basketflow.plans.quality import row_counts
-    from basketflow.plans.silver import DEDUPED_FEEDS, SILVER_BUILDERS, SILVER_TABLES, SURVIVOR_TYPERS, GivenSilver
-    from basketflow.plans import specs
+    from basketflow.plans.rfm import snapshot_from_star
 
     spark = warehouse.spark
     state = f"{warehouse.root}/incremental"
+    counts = []
     for feed in SILVER_TABLES:
         path = f"{state}/{feed}"
         if feed in DEDUPED_FEEDS:
             merge_feed_survivors(spark, path, feed, DEDUPED_FEEDS[feed], new_feeds[feed])
+            typed = SURVIVOR_TYPERS[feed](KeyedTable(spark, path).read())
         else:
             append_batch(spark, path, new_feeds[feed], batch_id)
-    current = {}
-    for feed in SILVER_TABLES:
-        stored = spark.read.schema(feed_schema(feed)).parquet(f"{state}/{feed}")
-        typed = SURVIVOR_TYPERS[feed](stored) if feed in DEDUPED_FEEDS else SILVER_BUILDERS[feed](stored)
-        current[feed] = warehouse.write(typed, "silver", feed)
-    load_gold(GivenSilver(current), warehouse)
+            typed = SILVER_BUILDERS[feed](spark.read.schema(feed_schema(feed)).parquet(path))
+        warehouse.save("silver", feed, lambda: typed)
+        counts.append((specs.SILVER_NAMES[feed], warehouse.figures["silver", feed]["rows"]))
+    star_counts = load_gold(StoredSilver(warehouse), warehouse)
     gold = StoredStar(warehouse)
-    counts = {specs.SILVER_NAMES[f]: current[f] for f in SILVER_TABLES}
-    counts.update({name: gold[name] for name in GOLD_TABLES})
-    return row_counts(counts)
+    warehouse.save("gold", specs.SNAPSHOT_TABLE, lambda: snapshot_from_star(gold), partition_by=["snapshot_date"])
+    return spark.createDataFrame(counts, star_counts.schema).union(star_counts)
