@@ -61,7 +61,7 @@ def approx_top_sellers(items: DataFrame, top: int = 20, tracked: int = TRACKED_S
 
 def approx_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buyers per purchase month."""
-    return approx_buyers_by_month(star_from_folder(spark, folder))
+    return approx_buyers_by_month(star_from_folder(spark, folder, numbered=False))
 
 
 def approx_payment_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:

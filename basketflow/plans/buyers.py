@@ -235,21 +235,21 @@ def churn_model_scores(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_
 
 def repeat_purchase_gap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Days between consecutive orders of a buyer, per month of its first purchase."""
-    return repeat_purchase_gap(star_from_folder(spark, sf_dir))
+    return repeat_purchase_gap(star_from_folder(spark, sf_dir, numbered=False))
 
 
 def cohort_retention_job(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cohort retention of buyers."""
-    return cohort_retention(star_from_folder(spark, folder))
+    return cohort_retention(star_from_folder(spark, folder, numbered=False))
 
 
 def churn_features_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-buyer churn features at the example cutoff."""
-    star = star_from_folder(spark, folder)
+    star = star_from_folder(spark, folder, numbered=False)
     return churn_features(star, star.silver)
 
 
 def churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Churn probabilities of held-out buyers."""
-    star = star_from_folder(spark, folder)
+    star = star_from_folder(spark, folder, numbered=False)
     return churn_model_scores(star, star.silver)

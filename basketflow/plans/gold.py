@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.calendar import calendar_columns, date_key, days_between, hours_between
 from basketflow.functions.measures import status_flags, sum_or_zero
 from basketflow.operators.ranking import with_surrogate_key
-from basketflow.operators.relational import bounded_broadcast, lookup, scalar
+from basketflow.operators.relational import bounded_broadcast, lookup
 from basketflow.plans.silver import Silver, silver_from_folder
 
 # Calendar used when there is no purchase date at all.
@@ -31,15 +31,19 @@ GOLD_TABLES = [
     "dim_date", "dim_customer", "dim_seller", "dim_product", "fact_orders", "fact_order_items", "fact_payments",
 ]
 
+# Typed table, business id and key of the dimensions that have one.
+KEYED_BY = {
+    "dim_customer": ("customers", "customer_id", "customer_key"),
+    "dim_seller": ("sellers", "seller_id", "seller_key"),
+    "dim_product": ("products", "product_id", "product_key"),
+}
+
 
 def calendar_bounds(orders: DataFrame) -> tuple[dt.date, dt.date]:
     """First and last purchase date of any order, or the default range if there is none."""
     purchase_day = F.to_date("order_purchase_timestamp")
-    row = orders.agg(F.min(purchase_day).alias("lo"), F.max(purchase_day).alias("hi"))
-    lo, hi = scalar(row, "lo"), scalar(row, "hi")
-    if lo is None:
-        return DEFAULT_CALENDAR
-    return lo, hi
+    lo, hi = orders.agg(F.min(purchase_day), F.max(purchase_day)).first()
+    return DEFAULT_CALENDAR if lo is None else (lo, hi)
 
 
 def dim_date(orders: DataFrame, week_start: str = "monday") -> DataFrame:
@@ -65,15 +69,18 @@ def english_categories(translation: DataFrame) -> DataFrame:
     )
 
 
+def with_english_category(products: DataFrame, translation: DataFrame) -> DataFrame:
+    english = bounded_broadcast(english_categories(translation), TRANSLATION_BROADCAST_ROWS)
+    return lookup(products, english, "product_category_name", ["product_category_english"])
+
+
 def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with a key and the English category; name, description and photo counts dropped."""
-    english = bounded_broadcast(english_categories(translation), TRANSLATION_BROADCAST_ROWS)
     slim = products.select(
         "product_id", "product_category_name", "product_weight_g", "product_length_cm",
         "product_height_cm", "product_width_cm",
     )
-    translated = lookup(slim, english, "product_category_name", ["product_category_english"])
-    keyed = with_surrogate_key(translated, "product_id", "product_key")
+    keyed = with_surrogate_key(with_english_category(slim, translation), "product_id", "product_key")
     return keyed.select(
         "product_key", "product_id", "product_category_name", "product_category_english",
         "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
@@ -105,6 +112,10 @@ def order_customer_keys(orders: DataFrame, dim_customer_df: DataFrame) -> DataFr
     return lookup(known, dim_customer_df, "customer_id", ["customer_key"]).select("order_id", "customer_key")
 
 
+def line_total() -> Column:
+    return sum_or_zero("price", "freight_value").cast("decimal(19,2)")
+
+
 def fact_order_items(
     items: DataFrame,
     orders: DataFrame,
@@ -125,7 +136,7 @@ def fact_order_items(
         date_key("shipping_limit_date").alias("ship_limit_date_key"),
         "price",
         "freight_value",
-        sum_or_zero("price", "freight_value").cast("decimal(19,2)").alias("line_total"),
+        line_total().alias("line_total"),
     )
 
 
@@ -141,11 +152,19 @@ class Star:
     """The star schema over a typed layer; each table is built on first use.
 
     Dimension keys are materialized once per ``Star`` and shared by every
-    fact built from it.
+    fact built from it. Reports that show no keys don't need them ``numbered``:
+    the business ids then serve as keys, and nothing is ranked.
     """
 
-    def __init__(self, silver: Silver, week_start: str = "monday", tables: dict[str, DataFrame] | None = None):
+    def __init__(
+        self,
+        silver: Silver,
+        week_start: str = "monday",
+        tables: dict[str, DataFrame] | None = None,
+        numbered: bool = True,
+    ):
         self.silver = silver
+        self.numbered = numbered
         self.week_start = week_start
         self._tables: dict[str, DataFrame] = dict(tables or {})
 
@@ -156,6 +175,8 @@ class Star:
 
     def _build(self, name: str) -> DataFrame:
         s = self.silver
+        if name in KEYED_BY and not self.numbered:
+            return self._keyed_by_id(name)
         if name == "dim_date":
             return dim_date(s.orders, self.week_start)
         if name == "dim_customer":
@@ -172,6 +193,18 @@ class Star:
             return fact_payments(s.order_payments, s.orders, self.dim_customer)
         raise KeyError(name)
 
+    def _keyed_by_id(self, name: str) -> DataFrame:
+        feed, business_id, key = KEYED_BY[name]
+        rows = self.silver[feed].filter(F.col(business_id).isNotNull())
+        if name == "dim_product":
+            rows = with_english_category(rows, self.silver.category_translation)
+        return rows.withColumn(key, F.col(business_id))
+
+    def order_amounts(self) -> tuple[DataFrame, DataFrame]:
+        """``order_id`` with ``payment_value`` per payment, and with ``line_total`` per item line; no keys are looked up."""
+        payments, items = self.silver.order_payments, self.silver.order_items
+        return payments.select("order_id", "payment_value"), items.select("order_id", line_total().alias("line_total"))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in GOLD_TABLES:
             return self.table(name)
@@ -192,10 +225,13 @@ class StoredStar(Star):
     def _build(self, name: str) -> DataFrame:
         return self.warehouse.read(self.layer, name)
 
+    def order_amounts(self) -> tuple[DataFrame, DataFrame]:
+        return self.fact_payments.select("order_id", "payment_value"), self.fact_order_items.select("order_id", "line_total")
+
 
-def star_from_folder(spark: SparkSession, folder: str) -> Star:
+def star_from_folder(spark: SparkSession, folder: str, numbered: bool = True) -> Star:
     """The star schema over the raw Parquet feeds in ``folder``."""
-    return Star(silver_from_folder(spark, folder))
+    return Star(silver_from_folder(spark, folder), numbered=numbered)
 
 
 def dim_date_job(spark: SparkSession, folder: str) -> DataFrame:

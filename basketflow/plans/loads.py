@@ -229,10 +229,11 @@ def build_release(feeds: Feeds, release: Warehouse) -> None:
     )
     save_contract_checks(checked_tables(silver, gold, snapshot), release)
     segments = segment_of(snapshot)
+    measures = release.save("reports", "kpis", lambda: reports.kpis(gold, ["month", "customer_state"]))
     report_tables = {
         "overview_kpis": lambda: reports.overview_kpis(gold),
-        "kpis_by_month": lambda: reports.kpis_by_month(gold),
-        "kpis_by_customer_state": lambda: reports.kpis_by_customer_state(gold),
+        "kpis_by_month": lambda: reports.kpis_of(measures, "month"),
+        "kpis_by_customer_state": lambda: reports.kpis_of(measures, "customer_state"),
         "revenue_by_segment": lambda: reports.revenue_by_segment(gold, segments),
         "segment_summary": lambda: reports.segment_summary(gold, snapshot, segments),
         "category_segment_matrix": lambda: reports.category_segment_matrix(gold, segments),

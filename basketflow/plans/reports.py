@@ -13,6 +13,8 @@ between pre-aggregated, much smaller sides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,60 +53,57 @@ def with_segment(df: DataFrame, segments: DataFrame) -> DataFrame:
     return joined.withColumn("segment_name", F.coalesce("segment_name", F.lit(UNSEGMENTED)))
 
 
-def order_level(star: Star) -> DataFrame:
-    """Per order id: payment and item totals, each fact summed on its own."""
-    pay = (
-        star.fact_payments.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.sum("payment_value").alias("order_revenue"))
-    )
-    items = (
-        star.fact_order_items.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.sum("line_total").alias("order_item_revenue"))
-    )
-    return pay, items
-
+def kpis(star: Star, groups: Sequence[str]) -> DataFrame:
+    """The six measures per value of each of ``groups`` (``month`` of purchase, ``customer_state``), in one pass.
 
-def kpis_by(star: Star, orders_with_group: DataFrame, group: str) -> DataFrame:
-    """The six measures per ``group`` of the orders; payments and items follow their order.
-
-    ``orders_with_group`` has ``order_id``, ``customer_key`` and ``group``
-    (NULL is one group). Payments and items without an order are left out.
+    Payments and items follow their order; those without an order are left
+    out. A row belongs to the group named in ``grouped_by``; its other group
+    columns are NULL.
     """
-    pay, items = order_level(star)
-    order_groups = orders_with_group.select("order_id", "customer_key", group)
-    counted = order_groups.groupBy(group).agg(
-        F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_key").alias("customers")
-    )
-    keyed = order_groups.filter(F.col("order_id").isNotNull()).select("order_id", group)
-    revenue = keyed.join(pay, "order_id").groupBy(group).agg(revenue_total("order_revenue").alias("revenue"))
-    item_rev = keyed.join(items, "order_id").groupBy(group).agg(
-        F.sum("order_item_revenue").cast("decimal(38,2)").alias("item_revenue")
+    orders = star.fact_orders.select(
+        "order_id", "customer_key", month_text(date_from_key("purchase_date_key")).alias("month")
     )
-    out = counted
-    for part in (revenue, item_rev):
-        renamed = part.withColumnRenamed(group, "_group")
-        out = out.join(renamed, F.col(group).eqNullSafe(F.col("_group")), "left").drop("_group")
-    rev = F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)")
-    return out.select(
-        group,
-        rev.alias("revenue"),
-        F.col("orders").cast("long"),
-        F.col("customers").cast("long"),
-        safe_ratio(rev, F.col("orders")).alias("aov"),
-        safe_ratio(rev, F.col("customers")).alias("revenue_per_customer"),
+    if "customer_state" in groups:
+        orders = lookup(orders, star.dim_customer, "customer_key", ["customer_state"])
+    payments, items = star.order_amounts()
+    for amounts, column, total in (
+        (payments, "payment_value", "order_revenue"), (items, "line_total", "order_item_revenue"),
+    ):
+        per_order = amounts.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sum(column).alias(total))
+        orders = lookup(orders, per_order, "order_id", [total])
+    grouped = orders.groupingSets([[g] for g in groups], *groups).agg(
+        F.coalesce(*[F.when(F.grouping(g) == 0, F.lit(g)) for g in groups]).alias("grouped_by"),
+        revenue_total("order_revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_key").alias("customers"),
+        F.sum("order_item_revenue").cast("decimal(38,2)").alias("item_revenue"),
+    )
+    return grouped.select(
+        "grouped_by",
+        *groups,
+        "revenue",
+        "orders",
+        "customers",
+        safe_ratio("revenue", "orders").alias("aov"),
+        safe_ratio("revenue", "customers").alias("revenue_per_customer"),
         "item_revenue",
     )
 
 
+def kpis_of(measures: DataFrame, group: str) -> DataFrame:
+    """The rows of :func:`kpis` that belong to one group."""
+    columns = ["revenue", "orders", "customers", "aov", "revenue_per_customer", "item_revenue"]
+    return measures.filter(F.col("grouped_by") == group).select(group, *columns)
+
+
 def overview_kpis(star: Star) -> DataFrame:
     """One row: revenue, orders, customers, AOV, revenue per customer and item revenue."""
-    revenue = star.fact_payments.agg(revenue_total().alias("revenue"))
+    payments, item_lines = star.order_amounts()
+    revenue = payments.agg(revenue_total().alias("revenue"))
     orders = star.fact_orders.agg(
         F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_key").alias("customers")
     )
-    items = star.fact_order_items.agg(F.sum("line_total").cast("decimal(38,2)").alias("item_revenue"))
+    items = item_lines.agg(F.sum("line_total").cast("decimal(38,2)").alias("item_revenue"))
     rev = scalar(revenue, "revenue")
     counts = orders.first()
     item_revenue = scalar(items, "item_revenue")
@@ -123,18 +122,6 @@ def overview_kpis(star: Star) -> DataFrame:
     )
 
 
-def kpis_by_month(star: Star) -> DataFrame:
-    orders = star.fact_orders.select(
-        "order_id", "customer_key", month_text(date_from_key("purchase_date_key")).alias("month")
-    )
-    return kpis_by(star, orders, "month")
-
-
-def kpis_by_customer_state(star: Star) -> DataFrame:
-    orders = lookup(star.fact_orders, star.dim_customer, "customer_key", ["customer_state"])
-    return kpis_by(star, orders, "customer_state")
-
-
 def revenue_by_segment(star: Star, segments: DataFrame) -> DataFrame:
     """Payment revenue per segment; payments of unscored or unknown customers are Unsegmented."""
     paid = with_segment(star.fact_payments.select("customer_key", "payment_value"), segments)
@@ -341,25 +328,26 @@ def customer_locations(customers: DataFrame, geolocation: DataFrame) -> DataFram
 
 # Jobs over a folder of raw feeds.
 
-def _star_and_segments(spark: SparkSession, folder: str):
-    star = star_from_folder(spark, folder)
+def _star_and_segments(spark: SparkSession, folder: str, numbered: bool = False):
+    star = star_from_folder(spark, folder, numbered)
     snapshot = snapshot_from_star(star)
     return star, snapshot, segment_of(snapshot)
 
 
 def overview_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Headline numbers over the whole star schema."""
-    return overview_kpis(star_from_folder(spark, folder))
+    return overview_kpis(star_from_folder(spark, folder, numbered=False))
 
 
 def kpis_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard measures per purchase month."""
-    return kpis_by_month(star_from_folder(spark, folder))
+    return kpis_of(kpis(star_from_folder(spark, folder, numbered=False), ["month"]), "month")
 
 
 def kpis_by_customer_state_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard measures per customer state."""
-    return kpis_by_customer_state(star_from_folder(spark, folder))
+    star = star_from_folder(spark, folder, numbered=False)
+    return kpis_of(kpis(star, ["customer_state"]), "customer_state")
 
 
 def revenue_by_segment_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,23 +370,23 @@ def category_segment_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def at_risk_targets_job(spark: SparkSession, folder: str) -> DataFrame:
     """At Risk and Lost customers to win back."""
-    star, snapshot, _ = _star_and_segments(spark, folder)
+    star, snapshot, _ = _star_and_segments(spark, folder, numbered=True)
     return at_risk_targets(snapshot, star.dim_customer)
 
 
 def item_revenue_by_category_job(spark: SparkSession, folder: str) -> DataFrame:
     """Item revenue per product category."""
-    return item_revenue_by_category(star_from_folder(spark, folder))
+    return item_revenue_by_category(star_from_folder(spark, folder, numbered=False))
 
 
 def delivery_performance_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery speed and lateness per purchase month."""
-    return delivery_performance_by_month(star_from_folder(spark, folder).fact_orders)
+    return delivery_performance_by_month(star_from_folder(spark, folder, numbered=False).fact_orders)
 
 
 def payment_type_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Payments per payment type."""
-    return payment_type_summary(star_from_folder(spark, folder).fact_payments)
+    return payment_type_summary(silver_from_folder(spark, folder).order_payments)
 
 
 def seller_performance_job(spark: SparkSession, folder: str) -> DataFrame:
