@@ -17,8 +17,9 @@ from basketflow.functions.calendar import date_from_key
 from basketflow.operators.relational import lookup, scalar
 from basketflow.plans.gold import Star, star_from_folder
 from basketflow.plans.reports import item_categories
-from basketflow.plans.rfm import EXAMPLE_AS_OF, orders_by_person
+from basketflow.plans.rfm import EXAMPLE_AS_OF, latest_purchase_date, orders_by_person, rfm_base, rfm_metrics
 from basketflow.plans.silver import Silver
+from basketflow.sources.warehouse import checkpoint_dir
 
 # Days after the cutoff in which a buyer must order again not to count as churned.
 CHURN_HORIZON_DAYS = 180
@@ -231,6 +232,87 @@ def churn_model_scores(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_
     )
 
 
+def category_affinity(star: Star) -> DataFrame:
+    """Pairs of categories that the same buyers buy from, with how much more often than chance (``lift``).
+
+    A buyer counts once per category, however many orders it places. Buyers
+    with the same set of categories are counted together before pairs are
+    made, so pairs grow with the different sets, not with the buyers.
+    """
+    products = star.dim_product.select(
+        "product_key", F.coalesce("product_category_english", "product_category_name").alias("category")
+    ).filter(F.col("category").isNotNull())
+    lines = lookup(star.fact_order_items.select("order_id", "product_key"), products, "product_key", ["category"])
+    buyer_of = buyer_orders(star).filter(F.col("order_id").isNotNull()).select("order_id", "customer_unique_id")
+    bought = lookup(lines.filter(F.col("category").isNotNull()), buyer_of, "order_id", ["customer_unique_id"])
+    per_buyer = bought.filter(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
+        F.array_sort(F.collect_set("category")).alias("categories")
+    )
+    sets = per_buyer.groupBy("categories").agg(F.count(F.lit(1)).alias("buyers"))
+    # A category paired with itself holds its buyers.
+    first = sets.select("categories", "buyers", F.explode("categories").alias("category_a"))
+    pairs = first.select("category_a", F.explode("categories").alias("category_b"), "buyers")
+    counted = pairs.filter("category_a <= category_b").groupBy("category_a", "category_b").agg(
+        F.sum("buyers").alias("buyers_both")
+    )
+    alone = counted.filter("category_a = category_b").select("category_a", F.col("buyers_both").alias("buyers"))
+    total = scalar(sets.agg(F.sum("buyers").alias("n")), "n") or 0
+    result = counted.filter("category_a < category_b")
+    for side in ("a", "b"):
+        own = alone.toDF(f"category_{side}", f"buyers_{side}")
+        result = lookup(result, own, f"category_{side}", [f"buyers_{side}"])
+    lift = F.col("buyers_both").cast("double") * total / (F.col("buyers_a").cast("double") * F.col("buyers_b"))
+    return result.select("category_a", "category_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift"))
+
+
+CLUSTERS = 5
+# Random starts, of which the one with the least spread is kept.
+CLUSTER_STARTS = 5
+
+
+def customer_clusters(star: Star) -> DataFrame:
+    """Five natural groups of buyers by recency, frequency and monetary value, numbered from the most recent buyers on.
+
+    k-means over scaled recency and the logarithms of frequency and amount.
+    Buyers with equal values are one weighted point, so they share a group.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    as_of = latest_purchase_date(star.fact_orders)
+    person = "customer_unique_id"
+    schema = f"{person} string, recency_days int, frequency_orders int, monetary_value decimal(18,2), cluster int"
+    if as_of is None:
+        return star.fact_orders.sparkSession.createDataFrame([], schema)
+    by_person = orders_by_person(star.fact_orders, star.dim_customer)
+    buyers = rfm_metrics(rfm_base(by_person, star.fact_payments, customer=person), as_of)
+    spent = F.greatest(F.coalesce("monetary_value", F.lit(0)), F.lit(0)).cast("double")
+    values = {"r": F.col("recency_days").cast("double"), "f": F.log1p("frequency_orders"), "m": F.log1p(spent)}
+    checkpoint_dir(buyers.sparkSession)
+    measured = buyers.select(person, "recency_days", "frequency_orders", "monetary_value", *[
+        v.alias(k) for k, v in values.items()
+    ]).checkpoint(eager=True)
+    scale = measured.agg(*[f(k) for k in values for f in (F.avg, F.stddev_pop)]).first()
+    scaled = [
+        (F.col(k) - scale[2 * i]) / scale[2 * i + 1] if scale[2 * i + 1] else F.lit(0.0) for i, k in enumerate(values)
+    ]
+    points = measured.groupBy(*values).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    points = points.withColumn("features", array_to_vector(F.array(*scaled))).checkpoint(eager=True)
+    if points.isEmpty():
+        return star.fact_orders.sparkSession.createDataFrame([], schema)
+    starts = (
+        KMeans(k=CLUSTERS, weightCol="weight", maxIter=100, tol=1e-6, seed=seed, initMode="random" if seed else "k-means||")
+        for seed in range(CLUSTER_STARTS)
+    )
+    model = min((start.fit(points) for start in starts), key=lambda m: m.summary.trainingCost)
+    recent_first = sorted(range(len(model.clusterCenters())), key=lambda c: tuple(model.clusterCenters()[c]))
+    number = F.array(*[F.lit(recent_first.index(c) + 1) for c in range(len(recent_first))])
+    grouped = model.transform(points).select(*values, F.get(number, F.col("prediction")).alias("cluster"))
+    return measured.join(grouped, list(values)).select(
+        person, F.col("recency_days").cast("int"), "frequency_orders", "monetary_value", "cluster"
+    )
+
+
 # Jobs over a folder of raw feeds.
 
 def repeat_purchase_gap_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -253,3 +335,13 @@ def churn_model_job(spark: SparkSession, folder: str) -> DataFrame:
     """Churn probabilities of held-out buyers."""
     star = star_from_folder(spark, folder, numbered=False)
     return churn_model_scores(star, star.silver)
+
+
+def category_affinity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories bought by the same buyers."""
+    return category_affinity(star_from_folder(spark, folder, numbered=False))
+
+
+def customer_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural groups of buyers."""
+    return customer_clusters(star_from_folder(spark, folder, numbered=False))

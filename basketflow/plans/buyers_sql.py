@@ -69,3 +69,17 @@ APPROX_BUYERS_EXACT_SQL = with_ctes(
 FROM fact_orders o LEFT JOIN dim_customer c ON o.customer_key = c.customer_key
 WHERE o.purchase_date_key IS NOT NULL GROUP BY 1"""
 )
+
+CATEGORY_AFFINITY_SQL = with_ctes(
+    """SELECT * FROM (
+WITH b AS (SELECT DISTINCT bo.customer_unique_id AS buyer, ic.category FROM item_category ic
+           JOIN buyer_orders bo ON ic.order_id = bo.order_id JOIN dim_product p ON ic.product_key = p.product_key
+           WHERE coalesce(p.product_category_english, p.product_category_name) IS NOT NULL),
+n AS (SELECT category, count(*) AS buyers FROM b GROUP BY 1),
+both_ AS (SELECT x.category AS a, y.category AS b, count(*) AS buyers FROM b x JOIN b y
+          ON x.buyer = y.buyer AND x.category < y.category GROUP BY 1, 2)
+SELECT both_.a AS category_a, both_.b AS category_b, na.buyers AS buyers_a, nb.buyers AS buyers_b,
+  both_.buyers AS buyers_both,
+  both_.buyers * (SELECT count(DISTINCT buyer) FROM b) / (na.buyers * nb.buyers) AS lift
+FROM both_ JOIN n na ON both_.a = na.category JOIN n nb ON both_.b = nb.category)"""
+)

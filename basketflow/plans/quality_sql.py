@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from basketflow.plans.silver_sql import with_ctes
+from basketflow.plans.silver_sql import as_decimal, as_int, as_timestamp, clean, with_ctes
+from basketflow.sources.feeds import FEEDS
 
 _M = "CAST({} AS DECIMAL(38,2))"
 
@@ -136,3 +137,31 @@ FROM (SELECT order_id, CAST(sum(coalesce(price, 0) + coalesce(freight_value, 0))
 FULL OUTER JOIN (SELECT order_id, CAST(sum(coalesce(payment_value, 0)) AS DECIMAL(38,2)) AS payments_total
       FROM s_order_payments WHERE order_id IS NOT NULL GROUP BY order_id) p ON i.order_id = p.order_id"""
 )
+
+_PARSED = {
+    "customers": {"customer_zip_code_prefix": as_int},
+    "sellers": {"seller_zip_code_prefix": as_int},
+    "products": {c: as_int for c in FEEDS["products"][2:]},
+    "orders": {**{c: as_timestamp for c in FEEDS["orders"][3:7]}, "order_estimated_delivery_date": as_timestamp},
+    "order_items": {
+        "order_item_id": as_int, "shipping_limit_date": as_timestamp,
+        "price": lambda c: as_decimal(c, 18, 2), "freight_value": lambda c: as_decimal(c, 18, 2),
+    },
+    "order_payments": {
+        "payment_sequential": as_int, "payment_installments": as_int, "payment_value": lambda c: as_decimal(c, 18, 2),
+    },
+    "order_reviews": {
+        "review_score": lambda c: f"(CASE WHEN {as_int(c)} BETWEEN 0 AND 255 THEN 1 END)",
+        "review_creation_date": as_timestamp, "review_answer_timestamp": as_timestamp,
+    },
+    "geolocation": {
+        "geolocation_zip_code_prefix": as_int,
+        "geolocation_lat": lambda c: as_decimal(c, 10, 7), "geolocation_lng": lambda c: as_decimal(c, 10, 7),
+    },
+}
+UNPARSED_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT 'raw_{feed}' AS feed, '{c}' AS column_name, {c} AS raw_value, count(*) AS rows FROM raw_{feed}
+WHERE {clean(c)} IS NOT NULL AND {parse(c)} IS NULL GROUP BY {c}"""
+    for feed, columns in _PARSED.items()
+    for c, parse in columns.items()
+)

@@ -1,5 +1,8 @@
 import os
 
+import numpy as np
+import pytest
+
 from basketflow.plans import buyers
 from tests.conftest import data_root
 
@@ -21,3 +24,33 @@ def test_churn_model_held_out_auc(spark):
     assert all(r["customer_unique_id"][0].lower() in "cdef" for r in out)
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in out)
     assert auc([(r["churn_probability"], r["churned"]) for r in out]) >= 0.70
+
+
+def spread(points, cluster):
+    groups = [points[cluster == c] for c in np.unique(cluster)]
+    return sum(((g - g.mean(axis=0)) ** 2).sum() for g in groups)
+
+
+def plain_k_means(points, rng):
+    centres = points[rng.choice(len(points), 5, replace=False)]
+    cluster = None
+    while True:
+        nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if cluster is not None and (nearest == cluster).all():
+            return spread(points, cluster)
+        cluster = nearest
+        centres = np.array([points[cluster == c].mean(axis=0) if (cluster == c).any() else centres[c] for c in range(5)])
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_clusters_are_as_tight_as_the_best_of_many_starts(spark, folder):
+    rows = buyers.customer_clusters_job(spark, os.path.join(data_root(), folder)).collect()
+    points = np.array([
+        (r.recency_days, np.log1p(r.frequency_orders), np.log1p(max(float(r.monetary_value or 0), 0))) for r in rows
+    ])
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    cluster = np.array([r.cluster for r in rows])
+    assert set(cluster) == {1, 2, 3, 4, 5}
+    assert len({(*p, c) for p, c in zip(map(tuple, points), cluster)}) == len(set(map(tuple, points)))
+    rng = np.random.default_rng(2)
+    assert spread(points, cluster) <= 1.1 * min(plain_k_means(points, rng) for _ in range(20))

@@ -133,3 +133,16 @@ def test_ratio_is_rounded_once(spark):
     assert [r[0] for r in rows.select(safe_ratio("n", "d")).collect()] == [
         Decimal("0.00"), Decimal("0.01"), Decimal("-0.01"), None, None
     ]
+
+
+def test_every_typed_column_has_a_parser():
+    from basketflow.plans import specs
+    from basketflow.plans.quality import PARSERS
+
+    typed = {
+        (feed, column.split()[0])
+        for feed, ddl in specs.SCHEMAS["silver"].items()
+        for column in ddl.replace(",2)", ")").replace(",7)", ")").split(", ")
+        if not column.endswith("string")
+    }
+    assert typed == {(feed, c.replace("lenght", "length")) for feed, parsers in PARSERS.items() for c in parsers}
