@@ -61,6 +61,12 @@ def load_bronze(spark: SparkSession, csv_files: dict[str, str], warehouse: Wareh
     return _row_counts(warehouse, "bronze", {raw_table_name(feed): raw_table_name(feed) for feed in FEEDS})
 
 
+def store_feeds(feeds: Feeds, warehouse: Warehouse) -> None:
+    """Replace the raw tables with feeds that were read elsewhere."""
+    for feed in FEEDS:
+        warehouse.save("bronze", raw_table_name(feed), lambda: feeds[feed])
+
+
 def stored_feeds(warehouse: Warehouse) -> Feeds:
     """The raw tables of a warehouse's bronze layer."""
     return FrameFeeds({feed: warehouse.read("bronze", raw_table_name(feed)) for feed in FEEDS})

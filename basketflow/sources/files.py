@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,22 @@ def names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(located)) if fs.exists(located) else []
 
 
+def below(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """Paths of all files under a folder whose names end so."""
+    fs, located = _locate(spark, folder)
+    found, listed = [], fs.listFiles(located, True) if fs.exists(located) else None
+    while listed and listed.hasNext():
+        path = listed.next().getPath()
+        if path.getName().endswith(ending):
+            found.append(path.toString())
+    return found
+
+
+def plain(path: str) -> str:
+    """A path without its ``file:`` prefix, which some listings leave out."""
+    return re.sub("^file:/+", "/", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text; empty if there is none."""
     fs, located = _locate(spark, path)
