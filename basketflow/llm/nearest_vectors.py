@@ -142,7 +142,8 @@ def nearest(vectors: DataFrame, asks: Column, k: int = 5) -> DataFrame:
     columns = ["shard", F.size("vector").alias("length"), "asks", "row", "vec_id", "vector"]
     indexed = kept.withColumns({"shard": F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"), "asks": F.lit(False)})
     queries = kept.where("asks").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    dealt = indexed.select(*columns).union(queries.select(*columns)).repartition(shards, "shard")
+    # One index per task: dealing by the shard's hash would give some tasks several.
+    dealt = indexed.select(*columns).union(queries.select(*columns)).repartitionById(shards, F.col("shard"))
     found = map_batches(
         dealt.sortWithinPartitions("shard", "length", "asks"), "row long, query_id long, vec_id long, score double",
         lambda batches: _answers(batches, k),
