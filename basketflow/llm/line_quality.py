@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.llm.texts import Words, covered, documents_of, map_documents
 
-# Phrases (lower case) of cookie banners, legal footers and page furniture.
+# Phrases (lower case) of cookie banners, legal footers and page furniture: English, German, French, Spanish.
 BOILERPLATE = (
     "accept all cookies", "all rights reserved", "click here to", "cookie policy", "enable javascript",
     "javascript is disabled", "lorem ipsum", "privacy policy", "sign up for our newsletter", "skip to content",
     "terms of service", "terms of use", "we use cookies",
+    "alle cookies akzeptieren", "alle rechte vorbehalten", "wir verwenden cookies", "zum inhalt springen",
+    "accepter tous les cookies", "aller au contenu principal", "nous utilisons des cookies", "tous droits réservés",
+    "aceptar todas las cookies", "ir al contenido principal", "todos los derechos reservados", "utilizamos cookies",
 )
 
 SYMBOLS = b"#*$%&|<>"
@@ -35,8 +38,9 @@ class LineRules:
     separator_share: float = 0.2
     # Punctuation: words that end in a run of marks ("so!!", "of%%%"), as a share of the line's words.
     marked_share: float = 0.3
-    # Characters that close a sentence; a line of this many words must hold one of them.
-    closing: str = ".!?:;…。！？"
+    # Characters that close a sentence, in Latin, Greek, East Asian, Indic, Arabic, Armenian, Ethiopic, Khmer,
+    # Burmese and Tibetan script; a line of this many words must hold one of them.
+    closing: str = ".!?:;…·。．｡！？：；।॥؟۔؛։።፧៖។៕။།"
     open_line_words: int = 40
     # The least share of its words that a document must keep.
     least_kept: float = 0.5
@@ -45,6 +49,7 @@ class LineRules:
 # Marks between the links of a menu, each standing alone between spaces.
 SEPARATORS = tuple(f" {mark} ".encode() for mark in "|>/-»›•·")
 MARKS = b"!#$%&*=~^_?"
+NOT_ASCII = bytes(range(0x80, 0x100))
 MARKED_WORD = re.compile(rb"[!#$%&*=~^_?]{2,}(?!\S)")
 
 
@@ -61,6 +66,8 @@ def line_checker(rules: LineRules):
         found = [p for p in phrases if p in lower]
         separators = [s for s in SEPARATORS if s in text]
         marked = len(text.translate(None, MARKS)) < len(text)
+        # Scripts that close sentences with a space alone, like Thai, have no marks to look for.
+        unclosed = 2 * len(text.translate(None, NOT_ASCII)) < len(text) and not closing.search(text)
 
         def broken(line: bytes, n_words: int) -> bool:
             if found and any(p in line.lower() for p in found):
@@ -69,7 +76,7 @@ def line_checker(rules: LineRules):
                 return True
             if marked and len(MARKED_WORD.findall(line)) > max(1, rules.marked_share * n_words):
                 return True
-            return n_words >= rules.open_line_words and not closing.search(line)
+            return n_words >= rules.open_line_words and not unclosed and not closing.search(line)
 
         return broken
 
