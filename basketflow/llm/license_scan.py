@@ -6,11 +6,12 @@ rarest words (its prefix); blocks and templates are joined on those alone. Too f
 template words in the block (length filter), or too few after the shared one
 (positional filter), rule a pair out before the words are compared in full.
 
-A block is a line, or a paragraph of several lines. In a long one, where running text
-would hold any common words, the template's words must stand close together: it is
-compared window by window, and the windows overlap by half. Short names of licences are looked
-for as phrases besides. Everything runs as Spark expressions. A null, empty or
-wordless text has no label and the score 0. Repeated ids each get the labels of all.
+A block is a line, or a paragraph of several lines. Running text holds any common words
+sooner or later, so the template's words must stand close together: a block is compared
+window by window, and the windows, ``WINDOW`` times as many words as the template has,
+overlap by half. Short names of licences are looked for as phrases besides. Everything
+runs as Spark expressions. A null, empty or wordless text has no label and the score 0.
+Each row gets the labels of its own text, also where rows repeat a ``doc_id`` or have none.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ TEMPLATES = (
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 )
 THRESHOLD = 0.8
-# Words of a window, as a multiple of the template's. Blocks that are no longer are compared as a whole.
+# Words of a window, as a multiple of the template's.
 WINDOW = 6
 
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -56,6 +57,11 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text), f"{SEPARATOR}+")
 
 
+def digest_of(text: Column) -> Column:
+    """Tells texts apart where rows repeat an id or have none."""
+    return F.md5(text.cast("binary"))
+
+
 def count_words(text: Column) -> Column:
     """Number of words: the parts between separators, without an empty first and last one."""
     parts = F.split(text, f"{SEPARATOR}+")
@@ -85,6 +91,7 @@ def find_phrases(documents: DataFrame, phrases: dict[str, str] = PHRASES) -> Dat
     last = F.element_at("found", -1)
     return rows.select(
         "doc_id",
+        digest_of(F.col("text")).alias("digest"),
         count_words(F.col("text")).alias("n_words"),
         F.size("found").cast("long").alias("n_base"),
         F.when(some, count_words(pieces[0])).alias("first_word"),
@@ -104,7 +111,10 @@ def most_shared(template: Column, block: Column, size: Column) -> Column:
 def find_notices(
     documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Per document with a notice: ``notice_labels`` and ``containment``, the largest share of a template in a block."""
+    """Per document with a notice: ``notice_labels`` and ``containment``, the largest share of a template in a window.
+
+    ``doc_id`` and ``digest``, that of the text, name the document.
+    """
     spark = documents.sparkSession
     vocabulary = sorted({word for _, text in templates for word in text.split()})
     held = F.array_intersect(F.array(*map(F.lit, vocabulary)), words_of(F.col("text")))
@@ -127,12 +137,12 @@ def find_notices(
     likely = documents.where(F.arrays_overlap(F.array(*map(F.lit, first_words)), words_of(F.col("text"))))
     lines = F.split("text", "\n")
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
-    blocks = likely.select("doc_id", F.explode(F.concat(lines, paragraphs)).alias("block"))
+    blocks = likely.select("doc_id", digest_of(F.col("text")).alias("digest"), F.explode(F.concat(lines, paragraphs)).alias("block"))
     # The block's template words, rarest first.
     held = F.array_intersect(F.array(*map(F.lit, ordered)), words_of(F.col("block")))
     least = min((math.ceil(threshold * len(set(t.split())) - 1e-9) for _, t in templates), default=0)
-    blocks = blocks.select("doc_id", "block", held.alias("held")).where(F.size("held") >= least)
-    tokens = blocks.select("doc_id", "block", "held", F.posexplode("held").alias("place", "word"))
+    blocks = blocks.select("doc_id", "digest", "block", held.alias("held")).where(F.size("held") >= least)
+    tokens = blocks.select("doc_id", "digest", "block", "held", F.posexplode("held").alias("place", "word"))
     pairs = tokens.join(F.broadcast(prefix), "word").where(
         (F.size("held") >= F.col("needed"))
         & (F.least(F.size("held") - F.col("place"), F.col("after")) >= F.col("needed") - (F.size("template") - F.col("after")))
@@ -140,21 +150,22 @@ def find_notices(
     both = F.array_intersect("template", "held")
     # Several words of a prefix may lead to one pair; the rarest stands for all.
     pairs = pairs.where((F.size(both) >= F.col("needed")) & (both[0] == F.col("word")))
-    # Eight characters a word, with its separators, are more than notices have.
-    short = F.length("block") <= 8 * F.col("window")
+    # One window holds all of a short block, whose words are known already.
+    short = F.size(words_of(F.col("block"))) <= F.col("window")
     shared = F.when(short, F.size(both)).otherwise(most_shared(F.col("template"), F.col("block"), F.col("window")))
     return (
-        pairs.select("doc_id", "label", "template", "needed", shared.alias("shared"))
+        pairs.select("doc_id", "digest", "label", "template", "needed", shared.alias("shared"))
         .where(F.col("shared") >= F.col("needed"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "digest")
         .agg(F.collect_set("label").alias("notice_labels"), F.max(F.col("shared") / F.size("template")).alias("containment"))
     )
 
 
-def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+def scan_licenses(documents: DataFrame) -> DataFrame:
     """Licence names and notices of every document, with the places of the names."""
-    documents = documents_of(spark, folder)
-    rows = find_phrases(documents).join(find_notices(documents), "doc_id", "left")
+    notices = find_notices(documents).withColumnsRenamed({"doc_id": "notice_id", "digest": "notice_digest"})
+    same = F.col("doc_id").eqNullSafe(F.col("notice_id")) & (F.col("digest") == F.col("notice_digest"))
+    rows = find_phrases(documents).join(notices, same, "left")
     labels = F.array_union("base_labels", F.coalesce("notice_labels", F.array().cast("array<string>")))
     return rows.select(
         "doc_id",
@@ -167,3 +178,8 @@ def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
         # A name found is a template held completely.
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
     )
+
+
+def license_scan_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and notices of every document of a folder."""
+    return scan_licenses(documents_of(spark, folder))

@@ -82,6 +82,13 @@ def test_lines_that_break_a_rule_go(spark):
     assert row.kept and row.clean_text == "\n".join(text.split("\n")[::3])
 
 
+@pytest.mark.parametrize("letters, mark", [("कखगघच", "।"), ("ابتثج", "۔"), ("กขคงจ", ""), ("αβγδε", ".")])
+def test_long_lines_of_other_scripts_stay(spark, letters, mark):
+    line = " ".join("".join(rng.choices(letters, k=6)) + (mark if k % 9 == 8 else "") for k in range(150))
+    row = line_quality.clean_lines(spark.createDataFrame([(1, line)], "doc_id long, text string")).first()
+    assert row.kept and row.clean_text == line
+
+
 def test_token_files(documents, nothing, scratch, spark):
     from tokenizers import Tokenizer
 
@@ -137,6 +144,37 @@ def test_license_notice_in_long_blocks(spark):
     assert sorted((r.doc_id, r.notice_labels, r.containment) for r in found) == [(0, [label], 1.0), (1, [label], 1.0)]
 
 
+def test_license_labels_equal_a_plain_search(spark):
+    def expected(text):
+        found = set()
+        blocks = [*text.split("\n"), *(p for p in re.split(r"\n[ \t\r]*\n", text) if "\n" in p)]
+        for label, notice in license_scan.TEMPLATES:
+            wanted, size = set(notice.split()), license_scan.WINDOW * len(notice.split())
+            for words in map(PLAIN.findall, map(lower, blocks)):
+                windows = (words[k : k + size] for k in range(0, len(words), size // 2))
+                if any(len(wanted & set(w)) >= license_scan.THRESHOLD * len(wanted) - 1e-9 for w in windows):
+                    found.add(label)
+        return sorted(found)
+
+    # Notices whose words stand between fillers, short and long ones at the same places.
+    texts = []
+    for _, notice in license_scan.TEMPLATES:
+        for gap in (0, 3, 7, 12, 30):
+            for filler in ("q", "q" * 30):
+                words = [w for word in notice.split() for w in [word, *[filler] * gap]]
+                texts += [" ".join(words), "\n".join(words), " ".join(words[: len(words) * 7 // 10])]
+    # Two rows share an id and others have none.
+    rows = [(7 if k < 2 else None if k % 2 else k, text) for k, text in enumerate([texts[0], "plain", *texts, *TEXTS[:8]])]
+    found = license_scan.find_notices(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {(r.doc_id, r.digest): sorted(r.notice_labels) for r in found.collect()}
+    named = {(i, hashlib.md5((t or "").encode()).hexdigest()): expected(t or "") for i, t in rows}
+    assert found == {name: labels for name, labels in named.items() if labels}
+    scanned = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    key = lambda pair: (pair[0] is None, pair[0] or 0, pair[1])
+    labels = lambda text: ",".join(sorted({*expected(text or ""), *(v for k, v in license_scan.PHRASES.items() if f" {k} " in f" {' '.join(PLAIN.findall(lower(text)))} ")}))
+    assert sorted(((r.doc_id, r.labels) for r in scanned), key=key) == sorted(((i, labels(t)) for i, t in rows), key=key)
+
+
 def test_personal_data(documents, nothing):
     def expected(text):
         text, spans = text or "", []
