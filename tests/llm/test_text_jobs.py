@@ -291,6 +291,29 @@ def test_mixing_score(documents, nothing):
     assert scored(nothing).count() == 0
 
 
+def test_mixing_model_grows_and_adds_up(documents, monkeypatch):
+    _, counted = mixing_score.corpus_counts(documents.select(mixing_score.text_bytes()))
+    nothing_known = counted.where("false")
+    models = [mixing_score.train(counted), mixing_score.train(nothing_known)]
+    monkeypatch.setattr(mixing_score, "PART_SLOTS", mixing_score.SLOTS_PER_STRETCH * counted.count() // 4)
+    models.append(mixing_score.train(counted))
+    assert [m.parts for m in models] == [1, 1, 5]
+    text = LONG.encode()[:600]
+    for model in models:
+        predictors = [model.predictor(part) for part in range(model.parts)]
+        # The chances of all bytes after a context add up to one.
+        for context in (b"\0\0\0\0", b"the ", b"\xffqq\0"):
+            keys = np.uint64(int.from_bytes(context + b"\0", "big")) + np.arange(256, dtype=np.uint64)
+            own = predictors[int(mixing_score.part_of(keys, model.parts)[0])]
+            assert (2.0 ** -own.bits(keys)).sum() == pytest.approx(1)
+        keys = mixing_score.stretches(text)
+        at = mixing_score.part_of(keys, model.parts)
+        expected = -sum(predictors[int(p)].bits(keys[k : k + 1])[0] for k, p in enumerate(at)) * np.log10(2)
+        row = documents.limit(1).select("doc_id", mixing_score.F.lit(text.decode()).alias("text"))
+        words = counted.selectExpr("stretch AS word", "n").where("false")
+        assert mixing_score.score_texts(row, words, model).first().score == pytest.approx(expected)
+
+
 def test_repeated_passages(documents, nothing):
     texts = {i: (t or "").encode() for i, t in enumerate(TEXTS)}
     times = Counter(t[k : k + 400] for t in texts.values() for k in range(len(t) - 399))
