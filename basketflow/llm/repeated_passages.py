@@ -26,7 +26,7 @@ PASSAGE = 400
 HEAD = 64
 BATCHES = 4
 FILTER_BITS = 1 << 26
-# Spans of one suffix that a task compares together; more are dealt out by their windows' places.
+# Spans of one suffix that a task compares together; more are dealt out window by window.
 TASK_SPANS = 4_000
 
 
@@ -124,20 +124,37 @@ def compared_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
             yield out
 
     pieces = map_batches(documents.select(text_bytes()), "mark long, span long, bytes binary", cut)
-    pieces = pieces.join(marks, "mark").withColumn("slices", F.ceil(F.col("spans") / TASK_SPANS).cast("int"))
-    pieces = pieces.select("mark", "span", "bytes", "slices", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    pieces = pieces.join(marks, "mark").select("mark", "span", "bytes", F.ceil(F.col("spans") / TASK_SPANS).cast("int"))
+
+    def windows(data):
+        first = np.arange(len(data) - PASSAGE + 1)
+        return Fingerprints(data).of(first, first + PASSAGE), first
+
+    def deal(batches):
+        for batch in batches:
+            out = [[] for _ in range(6)]
+            for mark, span, data, slices in zip(*(c.to_pylist() for c in batch.columns)):
+                rows = [(0, data, None, None)]
+                if slices > 1:
+                    # Each window goes to one slice, by its hash, so equal windows meet and none is sent twice.
+                    hashes, first = windows(data)
+                    target = hashes % np.uint64(slices)
+                    rows = [(int(t), None, hashes[target == t].tobytes(), first[target == t].tobytes()) for t in np.unique(target)]
+                for row in rows:
+                    for column, value in zip(out, (mark, span, *row)):
+                        column.append(value)
+            yield out
+
+    pieces = map_batches(pieces, "mark long, span long, slice int, bytes binary, hashes binary, places binary", deal)
     pieces = pieces.repartition("mark", "slice").sortWithinPartitions("mark", "slice", "span")
 
     def compare(group):
         hashes, names, places = [], [], []
-        for name, data, slices, own in {g[0]: g for g in group}.values():
-            first = np.arange(len(data) - PASSAGE + 1)
-            found = Fingerprints(data).of(first, first + PASSAGE)
-            # Slices go by the window's hash, so equal windows stay together.
-            mine = found % np.uint64(slices) == own if slices > 1 else slice(None)
-            hashes.append(found[mine])
-            places.append(first[mine])
-            names.append(np.full(len(places[-1]), name))
+        for name, data, found, first in {g[0]: g for g in group}.values():
+            found, first = windows(data) if data is not None else (np.frombuffer(found, np.uint64), np.frombuffer(first, np.int64))
+            hashes.append(found)
+            places.append(first)
+            names.append(np.full(len(first), name))
         hashes, names, places = map(np.concatenate, (hashes, names, places))
         order = np.argsort(hashes, kind="stable")
         same = hashes[order][1:] == hashes[order][:-1]
@@ -151,12 +168,12 @@ def compared_windows(documents: DataFrame, marks: DataFrame) -> DataFrame:
     def run(batches):
         current, group = None, []
         for batch in batches:
-            for mark, span, data, slices, own in zip(*(c.to_pylist() for c in batch.columns)):
-                if (mark, own) != current:
+            for mark, span, part, *data in zip(*(c.to_pylist() for c in batch.columns)):
+                if (mark, part) != current:
                     if len(group) > 1 and (found := compare(group)):
                         yield found
-                    current, group = (mark, own), []
-                group.append((span, data, slices, own))
+                    current, group = (mark, part), []
+                group.append((span, *data))
         if len(group) > 1 and (found := compare(group)):
             yield found
 

@@ -314,7 +314,9 @@ def test_mixing_model_grows_and_adds_up(documents, monkeypatch):
         assert mixing_score.score_texts(row, words, model).first().score == pytest.approx(expected)
 
 
-def test_repeated_passages(documents, nothing):
+@pytest.mark.parametrize("task_spans", [repeated_passages.TASK_SPANS, 1])
+def test_repeated_passages(documents, nothing, monkeypatch, task_spans):
+    monkeypatch.setattr(repeated_passages, "TASK_SPANS", task_spans)
     texts = {i: (t or "").encode() for i, t in enumerate(TEXTS)}
     times = Counter(t[k : k + 400] for t in texts.values() for k in range(len(t) - 399))
     expected = {}
