@@ -332,6 +332,21 @@ def test_repeated_passages(documents, nothing, monkeypatch, task_spans):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def test_passages_repeated_in_a_later_batch(documents, spark, scratch, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 20)
+    columns = ("n_bytes", "n_removed", "n_spans", "kept")
+    at_once = by_id(repeated_passages.without_repeats(documents), *columns)
+    repeated_passages.PassageIndex(spark, scratch).add(documents.where("doc_id % 3 > 0"))
+    before = by_id(repeated_passages.PassageIndex(spark, scratch).without_repeats(), *columns)
+    # The stored index is opened again, as a later run would do.
+    for later in ("doc_id < 0", "doc_id % 3 = 0"):
+        repeated_passages.PassageIndex(spark, scratch).add(documents.where(later))
+    after = by_id(repeated_passages.PassageIndex(spark, scratch).without_repeats(), *columns)
+    assert after == at_once
+    # Passages of the first batch go because of the later ones.
+    assert any(after[i][1] > before[i][1] for i in before)
+
+
 def test_repeated_passages_of_repeated_and_missing_ids(spark):
     passage, other = "".join(rng.choices("abcdefgh ", k=500)), "".join(rng.choices("ijklmnop ", k=900))
     rows = [(1, passage + "1"), (1, other), (None, "2" + passage), (None, "short")]
