@@ -244,20 +244,19 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
     spark.createDataFrame([(bytes(lengths),)], "lengths binary").write.parquet(f"{path}/code")
     code = spark.sparkContext.broadcast(Code(lengths))
     ranges = tokens.count() // RANGE_ROWS + 1
-    bounds = tokens.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
 
     def run(batches):
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
-                ids, counts, planes = (c.to_pylist() for c in batch.slice(part, 1000).columns)
+                piece = batch.slice(part, 1000)
+                counts, planes = (c.to_pylist() for c in piece.columns[2:])
                 made = code.value.encode([from_planes(p, n) for p, n in zip(planes, counts)])
-                yield [ids, counts, [m[0] for m in made], [m[1] for m in made]]
+                yield [*piece.columns[:2], counts, [m[0] for m in made], [m[1] for m in made]]
 
-    blocks = map_batches(tokens.select("doc_id", "n_tokens", "planes"), "doc_id long, n_tokens long, bits binary, steps binary", run)
-    # The number of bounds that an id has reached names its range.
-    place = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("doc_id"))) if bounds else F.lit(0)
-    blocks = blocks.withColumn("range", F.when(F.col("doc_id").isNull(), 0).otherwise(place).cast("int"))
-    blocks.repartitionById(ranges, "range").sortWithinPartitions("doc_id", "n_tokens", "bits").write.parquet(f"{path}/blocks")
+    # One task and one file a range, so the task's number is the range's.
+    ordered = tokens.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id", "n_tokens", "planes")
+    ordered = ordered.select("doc_id", F.spark_partition_id().alias("range"), "n_tokens", "planes")
+    map_batches(ordered, "doc_id long, range int, n_tokens long, bits binary, steps binary", run).write.parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -283,14 +282,10 @@ def token_file_job(spark: SparkSession, folder: str, tokenizer_folder: str | Non
     path = f"{checkpoint_dir(spark).rstrip('/')}/llm/tokens-{uuid.uuid4().hex}"
     write_tokens(tokens, path)
     read = read_tokens(spark, path).select("doc_id", "range", "n_tokens", F.crc32("ids").alias("ids_crc32"))
-    # One total per range; within a range, a running sum.
-    ahead = {r.range: r.n for r in spark.read.parquet(f"{path}/blocks").groupBy("range").agg(F.sum("n_tokens").alias("n")).collect()}
-    starts, total = [], 0
-    for place in sorted(ahead):
-        starts += [F.lit(place), F.lit(total).cast("long")]
-        total += ahead[place]
+    # Ids ahead of a document: those of earlier ranges, with one row a range, and a running sum within its own.
+    totals = spark.read.parquet(f"{path}/blocks").groupBy("range").agg(F.sum("n_tokens").alias("n"))
+    earlier = F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
     order = Window.partitionBy("range").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
-    base = F.create_map(*starts)[F.col("range")] if starts else F.lit(0).cast("long")
-    return read.select(
-        "doc_id", (base + F.coalesce(F.sum("n_tokens").over(order), F.lit(0))).alias("start"), "n_tokens", "ids_crc32"
-    )
+    placed = read.withColumn("inside", F.sum("n_tokens").over(order)).join(totals.select("range", earlier.alias("earlier")), "range")
+    start = F.coalesce("earlier", F.lit(0)) + F.coalesce("inside", F.lit(0))
+    return placed.select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
