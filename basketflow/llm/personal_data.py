@@ -3,11 +3,13 @@
 The patterns find e-mail and IP addresses, card and phone numbers. The field looks at
 every token with a digit or an at-sign. Neighbours are linked, and distant tokens that
 are equal or end in the same digits are all linked to one hub, which has the label that
-patterns gave any of them; loopy message passing over these links makes a number that the patterns know in one place count elsewhere in the
-document too, written without its plus sign, say. Tokens that patterns found keep
-their label, and spans of the field never overlap them.
+patterns gave any of them; loopy message passing over these links makes a number that
+the patterns know in one place count elsewhere in the document too, written without its
+plus sign, say. Tokens that patterns found keep their label, and spans of the field never
+overlap them.
 
-A null or empty text has no spans. Offsets count code points, ends are exclusive.
+A null or empty text has no spans. Offsets count code points, ends are exclusive. A task
+needs about a kilobyte for each number of its longest text.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 import string
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,8 @@ CERTAIN = 0.95
 RULED_OUT = -1e9
 # Messages that change by less, in log-odds, have settled.
 SETTLED = 1e-3
+# Links whose messages are worked out together, and descriptions of tokens that are remembered.
+BLOCK, MOST_ALIKE = 1 << 14, 10_000
 
 LOCAL_CHARACTERS = frozenset(string.ascii_letters + string.digits + "._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -87,18 +92,19 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans, key=lambda s: (s[0], s[2]))
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
     start: int
     end: int
     key: str  # what similar tokens share: the last digits of a number, or the address in lower case
-    features: list[int]
+    features: tuple[int, ...]
     label: int | None  # of the pattern that covers it
 
 
 def nodes_of(text: str, spans: list[tuple[int, int, int]], size: int = 1 << 12) -> list[Node]:
     """The field's tokens with their hashed features: shape, and the words just before and after."""
     nodes, k = [], 0
+    alike: dict[tuple, tuple] = {}  # tokens with the same features share them
     for m in TOKEN.finditer(text):
         while k < len(spans) and spans[k][1] <= m.start():
             k += 1
@@ -108,7 +114,12 @@ def nodes_of(text: str, spans: list[tuple[int, int, int]], size: int = 1 << 12)
         before = WORD.findall(text[max(0, m.start() - 24) : m.start()])[-1:]
         after = WORD.findall(text[m.end() : m.end() + 24])[:1]
         shape = (min(len(digits), 20), token[0] in "+(", token.count("."), "@" in token)
-        hashed = [stable_hash(repr(f)) % size for f in (("s", *shape), ("b", *before), ("a", *after))]
+        described = (("s", *shape), ("b", *before), ("a", *after))
+        if described not in alike:
+            if len(alike) >= MOST_ALIKE:
+                alike.clear()
+            alike[described] = tuple(stable_hash(repr(f)) % size for f in described)
+        hashed = alike[described]
         nodes.append(Node(*m.span(), digits[-9:] if len(digits) >= 7 else token.lower() if "@" in token else "", hashed, label))
     return nodes
 
@@ -138,30 +149,45 @@ class SkipChain:
         hubs = [members for members in similar.values() if len(members) > 1]
         own = np.zeros((len(nodes) + len(hubs), len(LABELS)))
         own[: len(nodes)] = self.weights[[n.features for n in nodes]].sum(axis=1)
-        for k, known in enumerate([{n.label} for n in nodes] + [{nodes[m].label for m in members} for members in hubs]):
-            if known := known - {None}:
+        labelled = ((k, {n.label}) for k, n in enumerate(nodes) if n.label is not None)
+        for k, known in chain(labelled, ((k, {nodes[m].label for m in hub} - {None}) for k, hub in enumerate(hubs, len(nodes)))):
+            if known:
                 own[k] = np.where(np.isin(np.arange(len(LABELS)), list(known)), 0.0, RULED_OUT)
-        edges = [(k, k + 1, 0) for k in range(len(nodes) - 1)]
-        edges += [(k, hub, 1) for hub, members in enumerate(hubs, len(nodes)) for k in members]
-        if not edges:
+        near = np.arange(len(nodes) - 1, dtype=np.int32)
+        members = np.fromiter(chain.from_iterable(hubs), np.int32)
+        hub = np.repeat(np.arange(len(nodes), len(own), dtype=np.int32), [len(h) for h in hubs])
+        del similar, hubs
+        if not len(near):
             return softmax(own)
-        left, right, kind = map(np.array, zip(*edges))
-        potentials = np.stack((self.neighbours, self.similar))[kind]
-        source, target = np.concatenate((left, right)), np.concatenate((right, left))
-        potentials = np.concatenate((potentials, potentials.transpose(0, 2, 1)))
-        back = np.roll(np.arange(len(source)), len(left))
+        # Four runs of links, each with one table of potentials: neighbours and hubs, forth and back.
+        source = np.concatenate((near, members, near + 1, hub))
+        target = np.concatenate((near + 1, hub, near, members))
+        tables = [np.exp(t) for t in (self.neighbours, self.similar, self.neighbours.T, self.similar.T)]
+        ends = np.cumsum([len(near), len(members), len(near), len(members)])
+        blocks = [
+            (low, min(low + BLOCK, end), table)
+            for start, end, table in zip((0, *ends), ends, tables) for low in range(start, end, BLOCK)
+        ]
+        half = len(source) // 2
         messages, change = np.zeros((len(source), len(LABELS))), np.inf
+        new = np.empty_like(messages)
         # In as many rounds as there are nodes, a message reaches all of them; most texts settle much sooner.
         for _ in range(max(len(own), 100)):
             total = own.copy()
             np.add.at(total, target, messages)
-            sent = (total[source] - messages[back])[:, :, None] + potentials
-            top = sent.max(axis=1)
-            new = top + np.log(np.exp(sent - top[:, None]).sum(axis=1))
-            new -= new.max(axis=1, keepdims=True)
-            last, change = change, np.abs(new - messages).max()
+            last, change = change, 0.0
+            for low, high, table in blocks:
+                # Messages the other way lie half the list further on, or back.
+                back = low + half if low < half else low - half
+                sent = total[source[low:high]] - messages[back : back + high - low]
+                sent = np.log(np.exp(sent - sent.max(axis=1, keepdims=True)) @ table)
+                new[low:high] = sent - sent.max(axis=1, keepdims=True)
+                change = max(change, np.abs(new[low:high] - messages[low:high]).max())
             # Messages that swing instead of settling are averaged.
-            messages = new if change < last else (new + messages) / 2
+            if change >= last:
+                new += messages
+                new /= 2
+            messages, new = new, messages
             if change < SETTLED:
                 break
         total = own.copy()

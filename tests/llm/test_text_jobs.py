@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -101,6 +102,20 @@ def test_token_files(documents, nothing, scratch, spark):
         assert found == {i: library.encode(t or "", add_special_tokens=False).ids + [2] for i, t in enumerate(texts)}
 
 
+def test_places_in_token_files_of_many_ranges(documents, scratch, spark, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "RANGE_ROWS", 4)
+    documents.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected, start = {}, 0
+    for i, text in enumerate(TEXTS):
+        ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [2], "<u4")
+        expected[i] = (start, len(ids), zlib.crc32(ids.tobytes()))
+        start += len(ids)
+    assert by_id(token_files.token_file_job(spark, scratch), "start", "n_tokens", "ids_crc32") == expected
+
+
 @pytest.mark.parametrize("symbols, longest", [(1, 4), (2, 4), (50, 6), (3000, 12)])
 def test_code_is_complete_and_limited(symbols, longest):
     numbers = np.random.default_rng(symbols)
@@ -113,6 +128,18 @@ def test_code_is_complete_and_limited(symbols, longest):
         assert (block == decoded).all()
 
 
+def test_memory_for_a_text_of_numbers():
+    # Made-up numbers, each twice, so that all are linked.
+    text = " and ".join(2 * [str(10**9 + 7919 * k) for k in range(20_000)])
+    field = personal_data.SkipChain(np.zeros((1 << 12, 5)), np.eye(5), np.eye(5))
+    tracemalloc.start()
+    nodes = personal_data.nodes_of(text, personal_data.pattern_spans(text))
+    field.beliefs(nodes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(nodes) == 40_000 and peak < 1_200 * len(nodes)
+
+
 def test_license_scan(documents, nothing):
     def expected(text):
         words, places = PLAIN.findall(lower(text)), []
