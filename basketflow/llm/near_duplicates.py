@@ -79,11 +79,13 @@ def summaries(documents: DataFrame) -> DataFrame:
     return map_batches(documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_bytes()), columns, run)
 
 
-def tokens(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """The necessary tokens of every class, rarest first, packed by task and part of the token space."""
+def tokens(documents: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """The necessary tokens of every class, rarest first, packed by task and part of the token space.
+
+    The number of ``parts`` is a power of two.
+    """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(common)
-    parts = 256
 
     def run(batches):
         for batch in batches:
@@ -102,15 +104,16 @@ def tokens(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 found, owners, sizes = map(np.concatenate, (found, owners, sizes))
                 part = (found & np.uint64(parts - 1)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                used, cuts = np.unique(part[order], return_index=True)
+                cuts = np.append(cuts, len(part))
                 split = lambda values: [values[order[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])]
-                yield [np.arange(parts), split(found), split(owners), split(sizes)]
+                yield [used, split(found), split(owners), split(sizes)]
 
     return map_batches(documents.where("doc_id IS NOT NULL").select(text_bytes()), "part int, tokens binary, owners binary, sizes binary", run)
 
 
-def shared_tokens(packed: DataFrame, total: int) -> DataFrame:
-    """(token, class, n) of the tokens that several classes need."""
+def shared_tokens(packed: DataFrame, tasks: int) -> DataFrame:
+    """(token, class, n) of the tokens that several classes need; each task holds its share in memory."""
 
     def run(batches):
         columns = [[], [], []]
@@ -127,7 +130,7 @@ def shared_tokens(packed: DataFrame, total: int) -> DataFrame:
             several = np.concatenate((same, [False])) | np.concatenate(([False], same))
             yield [token[several].view(np.int64), owner[several], size[several]]
 
-    return map_batches(packed.repartition(min(256, total // TASK_TOKENS + 1), "part"), "token long, class long, n long", run)
+    return map_batches(packed.repartition(tasks, "part"), "token long, class long, n long", run)
 
 
 def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
@@ -294,7 +297,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     labels = components(links)
 
     total = classes.agg(F.sum(F.col("n") - F.ceil(F.col("n") * SIMILAR / OF) + 1)).first()[0] or 0
-    shared = stored(shared_tokens(tokens(documents, common), total), "tokens")
+    # Tasks grow in number with the tokens, not in size; several parts for each even them out.
+    tasks = total // TASK_TOKENS + 1
+    parts = max(256, 1 << (8 * tasks - 1).bit_length())
+    shared = stored(shared_tokens(tokens(documents, common, parts), tasks), "tokens")
     groups = groups_of(classes, near, labels)
     links = links.unionByName(opened(qualifying_groups(shared, groups), groups, documents))
     # Rows that repeat an id tie their classes together.

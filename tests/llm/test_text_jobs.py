@@ -270,7 +270,9 @@ def test_graded_quality_on_held_out_rows(spark, nothing):
     assert set(by_id(graded_quality.grade_documents(docs, None), "kept").values()) == {(True,)}
 
 
-def test_near_duplicates(documents, nothing):
+@pytest.mark.parametrize("task_tokens", [near_duplicates.TASK_TOKENS, 50])
+def test_near_duplicates(documents, nothing, monkeypatch, task_tokens):
+    monkeypatch.setattr(near_duplicates, "TASK_TOKENS", task_tokens)
     sets = {}
     for i, text in enumerate(TEXTS):
         words = SPACED.findall(lower(text))
