@@ -195,7 +195,6 @@ def churn_model_scores(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     features = churn_features(star, silver, cutoff)
     labelled = lookup(features, churn_labels(star, cutoff), "customer_unique_id", ["returned"])
@@ -223,11 +222,14 @@ def churn_model_scores(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
         ]
     )
-    model = pipeline.fit(train)
-    scored = model.transform(holdout)
-    return scored.select(
+    model = pipeline.fit(train).stages[-1]
+    # A fitted model keeps its training summary, and with it the session, which can't always be sent to tasks.
+    log_odds = F.lit(float(model.intercept))
+    for name, weight in zip(FEATURE_COLUMNS, model.coefficients):
+        log_odds += F.col(name) * float(weight)
+    return holdout.select(
         "customer_unique_id",
-        vector_to_array("probability").getItem(1).alias("churn_probability"),
+        (1 / (1 + F.exp(-log_odds))).alias("churn_probability"),
         (F.col("label") == 1.0).alias("churned"),
     )
 

@@ -2,6 +2,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from basketflow.plans import buyers
 from tests.conftest import data_root
@@ -26,6 +28,13 @@ def test_churn_model_held_out_auc(spark):
     assert auc([(r["churn_probability"], r["churned"]) for r in out]) >= 0.70
 
 
+def test_churn_model_scores_after_an_observed_write(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert buyers.churn_model_job(spark, os.path.join(data_root(), "sf0.001")).collect()
+
+
 def spread(points, cluster):
     groups = [points[cluster == c] for c in np.unique(cluster)]
     return sum(((g - g.mean(axis=0)) ** 2).sum() for g in groups)
