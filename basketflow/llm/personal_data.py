@@ -97,14 +97,14 @@ class Node:
     start: int
     end: int
     key: str  # what similar tokens share: the last digits of a number, or the address in lower case
-    features: tuple[int, ...]
+    features: list[int]
     label: int | None  # of the pattern that covers it
 
 
 def nodes_of(text: str, spans: list[tuple[int, int, int]], size: int = 1 << 12) -> list[Node]:
     """The field's tokens with their hashed features: shape, and the words just before and after."""
     nodes, k = [], 0
-    alike: dict[tuple, tuple] = {}  # tokens with the same features share them
+    alike: dict[tuple, list[int]] = {}  # tokens with the same features share them
     for m in TOKEN.finditer(text):
         while k < len(spans) and spans[k][1] <= m.start():
             k += 1
@@ -118,7 +118,7 @@ def nodes_of(text: str, spans: list[tuple[int, int, int]], size: int = 1 << 12)
         if described not in alike:
             if len(alike) >= MOST_ALIKE:
                 alike.clear()
-            alike[described] = tuple(stable_hash(repr(f)) % size for f in described)
+            alike[described] = [stable_hash(repr(f)) % size for f in described]
         hashed = alike[described]
         nodes.append(Node(*m.span(), digits[-9:] if len(digits) >= 7 else token.lower() if "@" in token else "", hashed, label))
     return nodes
