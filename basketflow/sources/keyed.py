@@ -71,6 +71,20 @@ class KeyedTable:
             newer = [oldest.join(again, same, "left_semi"), *newer]
         return oldest.join(again, same, "left_anti").unionByName(self._survivors(newer))
 
+    @property
+    def empty(self) -> bool:
+        """Whether nothing has been merged yet."""
+        return not self._state["runs"]
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys in ``wanted``. Rows of other keys are left out before any are compared."""
+        keys = self._state["keys"]
+        named = bounded_broadcast(wanted.select(*[F.col(k).alias(f"_wanted_{k}") for k in keys]).distinct(), BROADCAST_KEYS)
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"_wanted_{k}"))
+        return self._survivors([self._run(run["name"]).join(named, same, "left_semi") for run in self._state["runs"]])
+
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows``, at most one per key."""
         self._state["schema"] = json.loads(rows.schema.json())

@@ -16,7 +16,8 @@ from basketflow.functions.parsing import try_int, try_money, try_timestamp
 from basketflow.plans.incremental import merge_orders, replace_rows
 from basketflow.plans.silver import order_columns, review_columns
 from basketflow.sources.feeds import feed_schema
-from basketflow.streaming.changes import survivor_changes
+from basketflow.sources.keyed import KeyedTable
+from basketflow.streaming.changes import add_to_totals, survivor_changes
 
 
 def raw_stream(spark: SparkSession, source: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
@@ -55,23 +56,48 @@ def _replace_sink(table: str, keys: list[str], keep=None):
     return sink
 
 
+def _run_daily_totals(stream: DataFrame, key: str, day: str, measure, shape, table: str, checkpoint: str) -> None:
+    """Keep ``table`` equal to totals per ``day`` over the stream's survivors by ``key``.
+
+    ``measure`` makes totals per day from signed rows, ``shape`` the table's columns (and ``_rows``, the
+    number of survivors) from totals. Survivors and totals are stored beside the stream's progress.
+    The survivors are stored last: a batch stopped before that finds the same changes when it comes
+    again, and one stopped after it finds none.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        survivors = KeyedTable(spark, f"{checkpoint}/survivors", [key])
+        changes = survivor_changes(batch, survivors, key).persist()
+        try:
+            totals = add_to_totals(KeyedTable(spark, f"{checkpoint}/totals", [day]), day, measure(changes), batch_id)
+            replace_rows(spark, table, shape(totals), [day], keep=F.col("_rows") > 0)
+            survivors.merge(changes.filter("sign = 1").drop("sign"))
+        finally:
+            changes.unpersist()
+
+    _run(stream.writeStream.foreachBatch(sink), checkpoint)
+
+
 def daily_orders(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Orders, completed and canceled per purchase date, with re-sent orders replacing their earlier version."""
-    changes = survivor_changes(raw_stream(spark, source, "orders", files_per_batch), "order_id")
-    typed = changes.select(*order_columns(), "sign")
     completed, canceled = status_flags("order_status")
     sign = F.col("sign")
-    dated = typed.filter(F.col("order_purchase_timestamp").isNotNull())
-    daily = dated.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(
-        F.sum(F.when(F.col("order_id").isNotNull(), sign).otherwise(0)).cast("long").alias("orders"),
-        F.sum(F.when(completed, sign).otherwise(0)).cast("long").alias("completed"),
-        F.sum(F.when(canceled, sign).otherwise(0)).cast("long").alias("canceled"),
-        F.sum(sign).cast("long").alias("_rows"),
-    )
-    sink = _replace_sink(table, ["purchase_date"], keep=F.col("_rows") > 0)
-    _run(daily.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+    def measure(changes: DataFrame) -> DataFrame:
+        typed = changes.select(*order_columns(), "sign")
+        dated = typed.filter(F.col("order_purchase_timestamp").isNotNull())
+        return dated.groupBy(F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(
+            F.sum(F.when(F.col("order_id").isNotNull(), sign).otherwise(0)).cast("long").alias("orders"),
+            F.sum(F.when(completed, sign).otherwise(0)).cast("long").alias("completed"),
+            F.sum(F.when(canceled, sign).otherwise(0)).cast("long").alias("canceled"),
+            F.sum(sign).cast("long").alias("_rows"),
+        )
+
+    stream = raw_stream(spark, source, "orders", files_per_batch)
+    _run_daily_totals(stream, "order_id", "purchase_date", measure, lambda totals: totals, table, checkpoint)
 
 
 def item_revenue_by_day(
@@ -95,20 +121,24 @@ def review_scores_by_day(
     spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Reviews, scored reviews, mean score and low scores per creation date, deduplicated on review id."""
-    changes = survivor_changes(raw_stream(spark, source, "order_reviews", files_per_batch), "review_id")
-    typed = changes.select(*review_columns(), "sign")
     sign = F.col("sign")
     scored = F.col("review_score").between(1, 5)
-    daily = typed.groupBy(F.to_date("review_creation_date").alias("creation_date")).agg(
-        F.sum(sign).cast("long").alias("reviews"),
-        F.sum(F.when(scored, sign).otherwise(0)).cast("long").alias("scored"),
-        F.sum(F.when(scored, sign * F.col("review_score")).otherwise(0)).cast("long").alias("score_sum"),
-        F.sum(F.when(F.col("review_score").isin(1, 2), sign).otherwise(0)).cast("long").alias("low_scores"),
-    )
-    shaped = daily.select(
-        "creation_date", "reviews", "scored",
-        F.when(F.col("scored") > 0, F.col("score_sum") / F.col("scored")).cast("double").alias("avg_score"),
-        "low_scores",
-    )
-    sink = _replace_sink(table, ["creation_date"], keep=F.col("reviews") > 0)
-    _run(shaped.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+
+    def measure(changes: DataFrame) -> DataFrame:
+        typed = changes.select(*review_columns(), "sign")
+        return typed.groupBy(F.to_date("review_creation_date").alias("creation_date")).agg(
+            F.sum(sign).cast("long").alias("reviews"),
+            F.sum(F.when(scored, sign).otherwise(0)).cast("long").alias("scored"),
+            F.sum(F.when(scored, sign * F.col("review_score")).otherwise(0)).cast("long").alias("score_sum"),
+            F.sum(F.when(F.col("review_score").isin(1, 2), sign).otherwise(0)).cast("long").alias("low_scores"),
+        )
+
+    def shape(totals: DataFrame) -> DataFrame:
+        return totals.select(
+            "creation_date", "reviews", "scored",
+            F.when(F.col("scored") > 0, F.col("score_sum") / F.col("scored")).cast("double").alias("avg_score"),
+            "low_scores", F.col("reviews").alias("_rows"),
+        )
+
+    stream = raw_stream(spark, source, "order_reviews", files_per_batch)
+    _run_daily_totals(stream, "review_id", "creation_date", measure, shape, table, checkpoint)
