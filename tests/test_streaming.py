@@ -59,3 +59,16 @@ def test_daily_totals_need_no_python_per_row(spark, scratch):
         ("o1", "delivered", 1), ("o1", "shipped", -1), ("o2", "canceled", 1), ("o2", "shipped", -1),
     ]
     assert "Python" not in changes._jdf.queryExecution().toString()
+
+
+def test_review_scores_follow_replaced_reviews(spark, scratch):
+    source, table, checkpoint = (os.path.join(scratch, n) for n in ("source", "table", "checkpoint"))
+    day = "2021-03-01 00:00:00"
+    # Made-up reviews: r1 gets a row that sorts before its first one, r2 one that sorts after.
+    for rows in ([("r1", "o1", "5", day), ("r2", "o2", "1", day)], [("r1", "o1", "2", day), ("r2", "o2", "4", day), (None, "o3", None, None)]):
+        frame = spark.createDataFrame([dict(zip(("review_id", "order_id", "review_score", "review_creation_date"), row)) for row in rows],
+                                      feed_schema("order_reviews"))
+        frame.coalesce(1).write.mode("append").parquet(source)
+        jobs.review_scores_by_day(spark, source, table, checkpoint)
+    found = read_table(spark, table).select("creation_date", "reviews", "scored", "avg_score", "low_scores").collect()
+    assert {tuple(r) for r in found} == {(dt.date(2021, 3, 1), 2, 2, 1.5, 2), (None, 1, 0, None, 0)}
