@@ -214,6 +214,9 @@ def churn_model_scores(star: Star, silver: Silver, cutoff: dt.date = EXAMPLE_AS_
         F.col("avg_review_score").isNotNull().cast("double").alias("has_review"),
         F.col("low_reviews").cast("double").alias("low_reviews"),
     )
+    # Training and scoring read the features several times; they are worked out once.
+    checkpoint_dir(prepared.sparkSession)
+    prepared = prepared.checkpoint(eager=True)
     train = prepared.filter(~is_holdout(F.col("customer_unique_id")))
     holdout = prepared.filter(is_holdout(F.col("customer_unique_id")))
     pipeline = Pipeline(

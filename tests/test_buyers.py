@@ -35,6 +35,11 @@ def test_churn_model_scores_after_an_observed_write(spark):
     assert buyers.churn_model_job(spark, os.path.join(data_root(), "sf0.001")).collect()
 
 
+def test_churn_features_are_worked_out_once(spark):
+    scores = buyers.churn_model_job(spark, os.path.join(data_root(), "sf0.001"))
+    assert "Join" not in scores._jdf.queryExecution().optimizedPlan().toString()
+
+
 def spread(points, cluster):
     groups = [points[cluster == c] for c in np.unique(cluster)]
     return sum(((g - g.mean(axis=0)) ** 2).sum() for g in groups)
