@@ -50,7 +50,9 @@ class KeyedTable:
 
     def _survivors(self, runs: list[DataFrame]) -> DataFrame:
         """One row per key of several runs, the oldest run first."""
-        aged = stack(run.withColumn("_age", F.lit(-i)) for i, run in enumerate(runs))
+        return self._first(stack(run.withColumn("_age", F.lit(-i)) for i, run in enumerate(runs)))
+
+    def _first(self, aged: DataFrame) -> DataFrame:
         order = [F.col(c).asc_nulls_last() for c in self._state["order_by"]] or [F.col("_age").asc()]
         return dedupe(aged, self._state["keys"], order).drop("_age")
 
@@ -83,7 +85,9 @@ class KeyedTable:
         same = F.lit(True)
         for k in keys:
             same = same & F.col(k).eqNullSafe(F.col(f"_wanted_{k}"))
-        return self._survivors([self._run(run["name"]).join(named, same, "left_semi") for run in self._state["runs"]])
+        # One inner join over all runs: Spark would move a semi join into each run and work out the keys every time.
+        stored = stack(self._run(run["name"]).withColumn("_age", F.lit(-i)) for i, run in enumerate(self._state["runs"]))
+        return self._first(stored.join(named, same).drop(*named.columns))
 
     def merge(self, rows: DataFrame) -> None:
         """Add ``rows``, at most one per key."""

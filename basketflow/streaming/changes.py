@@ -31,7 +31,7 @@ def survivor_changes(batch: DataFrame, survivors: KeyedTable, key: str) -> DataF
     columns = batch.columns
     others = [c for c in columns if c != key]
     new = best.select(F.struct(*columns).alias("new"))
-    old = survivors.find(batch).select(F.struct(*columns).alias("old"))
+    old = survivors.find(best).select(F.struct(*columns).alias("old"))
     pairs = new.join(old, F.col(f"new.{key}").eqNullSafe(F.col(f"old.{key}")), "left")
     better = pairs.filter(F.col("old").isNull() | (_content("new", others) < _content("old", others)))
     signed = [F.struct(F.col(row).alias("row"), F.lit(sign).alias("sign")) for row, sign in (("old", -1), ("new", 1))]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.measures import status_flags, sum_or_zero
 from basketflow.functions.parsing import try_int, try_money, try_timestamp
+from basketflow.operators.dedupe import dedupe
 from basketflow.plans.incremental import merge_orders, replace_rows
 from basketflow.plans.silver import order_columns, review_columns
 from basketflow.sources.feeds import feed_schema
@@ -68,13 +69,16 @@ def _run_daily_totals(stream: DataFrame, key: str, day: str, measure, shape, tab
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         survivors = KeyedTable(spark, f"{checkpoint}/survivors", [key])
-        changes = survivor_changes(batch, survivors, key).persist()
+        best = dedupe(batch, [key]).persist()
+        changes = survivor_changes(best, survivors, key).persist()
+        change = measure(changes).coalesce(1).persist()  # one row per day, read several times below
         try:
-            totals = add_to_totals(KeyedTable(spark, f"{checkpoint}/totals", [day]), day, measure(changes), batch_id)
+            totals = add_to_totals(KeyedTable(spark, f"{checkpoint}/totals", [day]), day, change, batch_id)
             replace_rows(spark, table, shape(totals), [day], keep=F.col("_rows") > 0)
             survivors.merge(changes.filter("sign = 1").drop("sign"))
         finally:
-            changes.unpersist()
+            for kept in (change, changes, best):
+                kept.unpersist()
 
     _run(stream.writeStream.foreachBatch(sink), checkpoint)
 

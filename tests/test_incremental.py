@@ -104,3 +104,13 @@ def test_compaction_keeps_one_current_row_per_key(spark, scratch, monkeypatch):
         assert table.read().count() == len(current)
         in_force = len(os.listdir(path)) - 1 - len(table.replaced())
         assert in_force == 3  # eleven merges are one run of nine and two of one
+
+
+def test_wanted_keys_are_worked_out_once_for_all_runs(spark, scratch):
+    table = keyed.KeyedTable(spark, os.path.join(scratch, "numbers"), ["id"])
+    for start in range(3):
+        table.merge(spark.range(start, start + 4).selectExpr("id", f"{start} AS run"))
+    found = table.find(spark.range(1, 5))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 2), (3, 2), (4, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (1, 5") == 1
