@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.dedupe import dedupe, dedupe_losers
 from basketflow.operators.ranking import (
+    ntile_limits,
     ntile_of,
     with_global_row_number,
     with_ntiles,
@@ -52,6 +53,20 @@ def test_ntile_formula(spark):
     assert [r["t"] for r in df.collect()] == [1, 1, 1, 2, 2, 2, 3, 3, 4, 4, 5, 5]
 
 
+def test_limits_by_period_match_builtin(spark):
+    # Rows are made up; in period 9 there are fewer of them than tiles.
+    rng = random.Random(3)
+    rows = [(p, q, a, a + rng.randrange(4)) for p, q, a in zip(range(1, 5001), rng.sample(range(1, 5001), 5000), [1, 2, 3, 3] * 1250)]
+    spans = spark.createDataFrame([*rows, (5001, 5001, 9, 9), (5002, 5002, 9, 9)], "p long, q long, a int, b int")
+    by_period = spans.select("*", F.explode(F.sequence("a", "b")).alias("period"))
+    limited = by_period.join(ntile_limits(spans, ["p", "q"], "a", "b", 5), "period")
+    for i, place in enumerate(["p", "q"]):
+        tile = sum(((F.col(place) > F.col(f"limit_{i}_{j}")).cast("int") for j in range(1, 5)), F.lit(1))
+        builtin = F.ntile(5).over(Window.partitionBy("period").orderBy(place))
+        assert limited.withColumn("tile", tile).withColumn("builtin", builtin).filter("tile <> builtin").count() == 0
+    assert limited.count() == by_period.count()
+
+
 def test_result_independent_of_partitioning(spark):
     df = tied_rows(spark)
     a = with_ntiles(df.repartition(3), 5, {"t": F.col("freq")}, "id").select("id", "t").collect()
