@@ -62,6 +62,12 @@ def test_try_timestamp_rounds_and_validates(spark):
     assert one_column(spark, values, try_timestamp) == expected
 
 
+def test_times_are_matched_by_one_pattern_each(spark):
+    # Matching takes most of the time of typing a feed. Both branches of the rounding hold the match; one of them runs.
+    for parse, matches in ((try_timestamp, 2), (try_date, 1)):
+        assert str(parse("v")).count("[0-9]{4}-") == matches
+
+
 def test_try_timestamp_ignores_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
