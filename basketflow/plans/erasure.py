@@ -15,7 +15,7 @@ operator has removed the files that :meth:`Releases.not_in_force` names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.operators.relational import bounded_broadcast, stack
@@ -43,19 +43,26 @@ def _hashed(column: str, value: Column) -> Column:
 
 
 def _index(rows: DataFrame, feed: str) -> DataFrame:
-    """``hash, file, part``: the files in which each key of a raw table occurs."""
+    """``hash, file, part``: the files in which each key of a raw table occurs, each file by the hash of its name."""
     hashes = F.array(*[F.when(F.col(c).isNotNull(), _hashed(c, F.col(c))) for c in ERASED_BY[feed]])
-    found = rows.select(F.explode(F.array_compact(hashes)).alias("hash"), F.col("_metadata.file_path").alias("file"))
+    found = rows.select(F.explode(F.array_compact(hashes)).alias("hash"), F.xxhash64("_metadata.file_name").alias("file"))
     part = F.pmod("hash", F.lit(INDEX_PARTS)).cast("int")
     return found.distinct().withColumn("part", part).repartition("part")
 
 
-def _files_with(index: DataFrame, keys: dict[str, DataFrame]) -> list[str]:
-    """Files in which any of the keys (column name to one-column frame) occurs."""
+def _named(spark: SparkSession, files: list[str]) -> DataFrame:
+    """``path, file``: files as an index refers to them. Names of Spark's files are unique."""
+    names = spark.createDataFrame([(f, f.rsplit("/", 1)[1]) for f in files], "path string, name string")
+    return names.select("path", F.xxhash64("name").alias("file"))
+
+
+def _files_with(index: DataFrame, files: list[str], keys: dict[str, DataFrame]) -> list[str]:
+    """Those ``files`` of a table in which any of the keys (column name to one-column frame) occurs."""
     hashes = stack(ids.select(_hashed(column, F.col(column)).alias("hash")) for column, ids in keys.items()).distinct()
     parts = [r[0] for r in hashes.select(F.pmod("hash", F.lit(INDEX_PARTS)).cast("int")).distinct().collect()]
     touched = index.filter(F.col("part").isin(parts)).join(bounded_broadcast(hashes), "hash", "left_semi")
-    return sorted(r[0] for r in touched.select("file").distinct().collect())
+    found = _named(index.sparkSession, files).join(touched.select("file").distinct(), "file", "left_semi")
+    return sorted(r[0] for r in found.select("path").collect())
 
 
 def _without(rows: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
@@ -82,10 +89,13 @@ def erase_buyers(releases: Releases, requested: DataFrame) -> DataFrame:
         name = raw_table_name(feed)
         return current.save("index", name, lambda: _index(current.read("bronze", name), feed), partition_by=["part"])
 
+    def files_with(feed: str, keys: dict[str, DataFrame]) -> list[str]:
+        return _files_with(index(feed), current.files_of("bronze", raw_table_name(feed)), keys)
+
     def related(feed: str, keys: dict[str, DataFrame], wanted: str) -> DataFrame:
         """The ``wanted`` ids of a table's rows that hold any of the keys."""
         (column, ids), = keys.items()
-        rows = read_only(feed, _files_with(index(feed), keys)).join(bounded_broadcast(ids), column, "left_semi")
+        rows = read_only(feed, files_with(feed, keys)).join(bounded_broadcast(ids), column, "left_semi")
         return rows.select(wanted).filter(F.col(wanted).isNotNull()).distinct()
 
     by_person = {"customer_unique_id": persons}
@@ -95,7 +105,7 @@ def erase_buyers(releases: Releases, requested: DataFrame) -> DataFrame:
 
     touched = {}
     for feed, columns in ERASED_BY.items():
-        touched[feed] = _files_with(index(feed), {c: erased[c] for c in columns})
+        touched[feed] = files_with(feed, {c: erased[c] for c in columns})
     before = {feed: current.noted("bronze", raw_table_name(feed))["rows"] for feed in ERASED_BY}
     left = dict(before)
     if any(touched.values()):
@@ -116,18 +126,18 @@ def _take_over(current: Release, release: Release, feed: str, touched: list[str]
     name, spark = raw_table_name(feed), current.spark
     table = current.read("bronze", name)
     rows = current.noted("bronze", name)["rows"]
-    held = {f.rsplit("/", 1)[1] for f in touched}  # names of Spark's files are unique
-    kept = [f for f in current.files_of("bronze", name) if f.rsplit("/", 1)[1] not in held]
+    kept = sorted(set(current.files_of("bronze", name)) - set(touched))
     remaining = table.limit(0)
     if touched:
         old = spark.read.schema(table.schema).parquet(*touched)
-        remaining = _without(old, keys).checkpoint(eager=True)
-        rows += remaining.count() - old.count()
+        remaining = _without(old, keys)
+        rows -= old.count()
     stored = release.take_over("bronze", name, rows, kept, lambda: remaining)
     if keys:
         def renewed() -> DataFrame:
             files = release.own_files("bronze", name)
             added = _index(spark.read.schema(stored.schema).parquet(*files), feed)
-            return current.read("index", name).filter(~F.col("file").isin(touched)).unionByName(added).repartition("part")
+            still = current.read("index", name).join(F.broadcast(_named(spark, touched)), "file", "left_anti")
+            return still.unionByName(added).repartition("part")
 
         release.save("index", name, renewed, partition_by=["part"])
