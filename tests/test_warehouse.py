@@ -35,3 +35,16 @@ def test_distribution_on_an_explicit_date_and_today(spark):
     assert segment_distribution(snap, latest).collect() == segment_distribution(snap).collect()
     assert segment_distribution(snap, dt.date(1999, 1, 1)).count() == 0
     assert snap.filter(is_today("snapshot_date")).count() == 0
+
+
+def test_payments_take_their_customer_from_the_order_fact(spark):
+    from basketflow.plans.gold import Star
+    from basketflow.plans.silver import GivenSilver
+
+    payments = spark.createDataFrame(
+        [("o1", 1, "card", 1, 5), ("o2", 1, "card", 1, 7)],
+        "order_id string, payment_sequential int, payment_type string, payment_installments int, payment_value int",
+    )
+    orders = spark.createDataFrame([("o1", 42), (None, 43)], "order_id string, customer_key long")
+    star = Star(GivenSilver({"order_payments": payments}), tables={"fact_orders": orders})
+    assert sorted((r.order_id, r.customer_key) for r in star.fact_payments.collect()) == [("o1", 42), ("o2", None)]
