@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from basketflow.operators.layout import z_value
 from basketflow.plans.gold import star_from_folder
 from basketflow.plans.loads import write_clustered_facts
 from basketflow.sources.warehouse import Warehouse
@@ -35,3 +36,15 @@ def test_clustered_files_cover_narrow_key_ranges(spark, scratch):
     mean_customer = sum(r["customer_span"] for r in per_file) / len(per_file)
     mean_product = sum(r["product_span"] for r in per_file) / len(per_file)
     assert mean_customer < full["c"] and mean_product < full["p"]
+
+
+def test_z_values_interleave_the_bits_of_scaled_columns(spark):
+    rows = [(0, 1000), (1000, 0), (1000, 1000), (577, 123), (None, 5), (None, None)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    for bits in (5, 16, 20):
+        top = (1 << bits) - 1
+        scaled = [[0 if v is None else int(v * ((top - 1) / 1000.0)) + 1 for v in row] for row in rows]
+        expected = [sum((v >> b & 1) << b * 2 + i for b in range(bits) for i, v in enumerate(row)) for row in scaled]
+        z = z_value(df, ["a", "b"], bits, {"a": (0, 1000), "b": (0, 1000)})
+        assert [r[0] for r in df.select(z).collect()] == expected
+        assert str(z).count("shiftright") <= 2 * -(-bits // 8)  # few enough steps for compiled code
